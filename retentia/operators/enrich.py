@@ -22,7 +22,7 @@ from ..functions import rules
 from ..functions.features import high_value_customer_flag, row_feature_inputs, row_features
 from ..functions.scoring import fixed_churn_probability
 from .joins import BROADCAST_ROW_BOUND, join_per_batch
-from .thresholds import batch_thresholds
+from .thresholds import batch_thresholds, clv_thresholds, revenue_thresholds
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -57,6 +57,8 @@ def apply_rules(df: DataFrame) -> DataFrame:
     """Rules that read the joined batch quantiles (clv_p70, clv_p90,
     revenue_p50, revenue_p75). Columns that do not depend on each other are
     added in the same projection."""
+    if "high_value_customer_flag" in df.columns:
+        df = df.drop("high_value_customer_flag")
     df = df.withColumns({
         "high_value_customer_flag": high_value_customer_flag(),
         "segment": rules.segment(),
@@ -94,3 +96,31 @@ def enrich(valued: DataFrame, batch_col: str = "snapshot_date",
     thresholds = batch_thresholds(valued, batch_col).drop("rows")
     joined = join_per_batch(valued, thresholds, batch_col, batch_count, bound)
     return apply_rules(joined)
+
+
+def score_and_enrich(rows: DataFrame, scorer: Scorer | None = None, batch_col: str = "snapshot_date",
+                     batch_count: int | None = None, materialize: bool = False,
+                     bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
+    """Raw customer rows -> the scored table.
+
+    The fixed scorer needs no batch statistics, so one quantile pass follows
+    scoring. A trained model reads ``high_value_customer_flag``, which needs
+    the batch's revenue p75 first: then revenue quantiles are computed before
+    scoring and CLV quantiles after it (two aggregates over the batch key).
+    ``materialize`` checkpoints the scored rows, so an expensive model is
+    applied once although two branches read its output.
+    """
+    if scorer is None:
+        valued = score_rows(rows, None)
+        if materialize:
+            valued = valued.checkpoint()
+        return enrich(valued, batch_col, batch_count, bound)
+    features = add_row_features(rows)
+    revenue = revenue_thresholds(features, batch_col)
+    flagged = join_per_batch(features, revenue, batch_col, batch_count, bound).withColumn(
+        "high_value_customer_flag", high_value_customer_flag())
+    valued = add_value(scorer(flagged))
+    if materialize:
+        valued = valued.checkpoint()
+    clv = clv_thresholds(valued, batch_col)
+    return apply_rules(join_per_batch(valued, clv, batch_col, batch_count, bound))

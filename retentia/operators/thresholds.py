@@ -41,3 +41,18 @@ def approx_batch_thresholds(df: DataFrame, batch_col: str = "snapshot_date",
                       F.col("_rev")[1].cast("double").alias("revenue_p75"),
                       F.col("_clv")[0].cast("double").alias("clv_p70"),
                       F.col("_clv")[1].cast("double").alias("clv_p90"))
+
+
+def revenue_thresholds(df: DataFrame, batch_col: str = "snapshot_date") -> DataFrame:
+    """Revenue p50 and p75 per batch (no score needed)."""
+    out = df.groupBy(batch_col).agg(
+        F.percentile("monthly_revenue", F.array(F.lit(0.5), F.lit(0.75))).alias("_rev"))
+    return out.select(batch_col, F.col("_rev")[0].alias("revenue_p50"),
+                      F.col("_rev")[1].alias("revenue_p75"))
+
+
+def clv_thresholds(df: DataFrame, batch_col: str = "snapshot_date") -> DataFrame:
+    """CLV p70 and p90 per batch (after scoring)."""
+    out = df.groupBy(batch_col).agg(
+        F.percentile("estimated_clv", F.array(F.lit(0.7), F.lit(0.9))).alias("_clv"))
+    return out.select(batch_col, F.col("_clv")[0].alias("clv_p70"), F.col("_clv")[1].alias("clv_p90"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import dedup_snapshots
-from ..operators.enrich import Scorer, enrich, score_rows
+from ..operators.enrich import Scorer, score_and_enrich, score_rows
 from ..operators.joins import distinct_keys_at_most
 from ..sources.tables import read_snapshots
 
@@ -60,8 +60,8 @@ def scored(spark: SparkSession, base_dir: str, month: Month = None,
     """
     raw = raw_snapshots(spark, base_dir, month)
     batches = 1 if month is not None else distinct_keys_at_most(raw, "snapshot_date")
-    valued = score_rows(dedup_snapshots(raw), scorer)
-    return enrich(valued, "snapshot_date", batches)
+    return score_and_enrich(dedup_snapshots(raw), scorer, "snapshot_date", batches,
+                            materialize=scorer is not None)
 
 
 def valued(spark: SparkSession, base_dir: str, month: Month = None,
