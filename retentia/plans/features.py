@@ -58,6 +58,14 @@ def rule_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return snap.scored(spark, base_dir).select("snapshot_id", "segment", "segment_strategy")
 
 
+def customer_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k-means cluster (k = 7) of each current snapshot within its month."""
+    from ..operators.clusters import assign_clusters
+    valued = snap.valued(spark, base_dir)
+    return assign_clusters(valued, "snapshot_date", "snapshot_id").select(
+        "snapshot_id", "snapshot_date", "cluster_id")
+
+
 def churn_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return snap.valued(spark, base_dir).select(
         "snapshot_id", rules.top_churn_reasons().alias("top_churn_reasons"))
