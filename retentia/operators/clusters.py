@@ -93,7 +93,7 @@ def lloyd(x: np.ndarray, centers: np.ndarray, max_iter: int = MAX_ITER) -> tuple
     return centers, float(d[np.arange(len(x)), np.argmin(d, axis=1)].sum())
 
 
-HARTIGAN_MAX_ROWS = 5_000
+HARTIGAN_MAX_ROWS = 500
 
 
 def hartigan(x: np.ndarray, centers: np.ndarray, max_passes: int = 50) -> np.ndarray:
@@ -257,12 +257,17 @@ def _distributed_centers(z: DataFrame, batch_col: str, key: str, sizes: dict) ->
 
 
 def assign_clusters(df: DataFrame, batch_col: str, key: str = "snapshot_id",
-                    local_rows: int = LOCAL_BATCH_ROWS) -> DataFrame:
+                    local_rows: int = LOCAL_BATCH_ROWS, materialize: bool = True) -> DataFrame:
     """Add ``cluster_id`` (0..6) per batch; rows with a missing input get
     null, and a batch with fewer than 7 rows gives each row its own id.
 
     Every row is labelled by a nearest-center expression against a broadcast
-    table of per-batch centers, so ``df`` is never shuffled here."""
+    table of per-batch centers, so ``df`` is never shuffled here. The input
+    is read three times (statistics, fits, labels), so by default it is
+    checkpointed once to the shared checkpoint folder first."""
+    if materialize:
+        from ..session import materialize
+        df = materialize(df)
     stats = batch_stats(df, batch_col)
     sizes = {r[batch_col]: r["_n"] for r in stats.select(batch_col, "_n")
              .limit(BROADCAST_ROW_BOUND + 1).collect()}

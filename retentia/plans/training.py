@@ -28,7 +28,7 @@ from ..operators import model as mdl
 from ..operators.enrich import Scorer, score_and_enrich
 from ..operators.joins import distinct_keys_at_most
 from ..schema import (BASELINE_THRESHOLD, DEFAULT_LABEL_THRESHOLD, MODEL_INPUTS, SNAPSHOT_COLUMNS)
-from ..session import checkpoint_root, ensure_checkpoint_dir
+from ..session import checkpoint_root, ensure_checkpoint_dir, materialize
 from ..sources.tables import table_path
 from . import snapshots as snap
 
@@ -125,7 +125,7 @@ def fit_models(train: DataFrame, params: TreeParams = TreeParams()) -> FittedMod
     trees on the train split (checkpointed first: both fits iterate)."""
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    train = _model_input(train).checkpoint()
+    train = materialize(_model_input(train))
     prep = mdl.fit_preprocessing(train)
     counts = mdl.class_counts(train)
     n = sum(counts.values())

@@ -74,3 +74,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint counts the rows and then writes them in a second job;
+    persisting first lets the write reuse the counted partitions. The result
+    reads from reliable storage, so a lost executor does not replay the
+    lineage."""
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -31,3 +31,15 @@ def normalize_doubles(df: DataFrame) -> DataFrame:
 def read_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly customer snapshots as delivered, NaN read as null."""
     return normalize_doubles(read_table(spark, base_dir, "account_snapshots"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy narrow work at least one partition per core.
+
+    A scan of a few small files yields fewer partitions than cores; then a
+    round-robin repartition is cheaper than leaving cores idle. A scan of
+    many files is left as it is (no extra shuffle at scale)."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -106,7 +106,10 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     from ..schema import REQUIRED_COLUMNS
     from .uploads import bind_columns
     rows = read_sheet_rows(spark, path)
+    from ..schema import CUSTOMER_ROW_COLUMNS
     headers = rows.where(F.col("line_no") == 0).select("upload_id", F.col("cells").alias("header"))
+    headers = headers.withColumns({f"_pos_{c}": F.array_position(F.col("header"), c).cast("int")
+                                   for c in CUSTOMER_ROW_COLUMNS})
     complete = F.size(F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.col("header"))) == 0
     body = rows.where(F.col("line_no") > 0).withColumnRenamed("cells", "fields")
     data = body.join(headers.where(complete), "upload_id")
