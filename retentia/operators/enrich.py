@@ -88,20 +88,21 @@ def apply_rules(df: DataFrame) -> DataFrame:
 
 
 def enrich(valued: DataFrame, batch_col: str = "snapshot_date",
-           batch_count: int | None = None, bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
+           batch_count: int | None = None, bound: int = BROADCAST_ROW_BOUND,
+           large_batches=()) -> DataFrame:
     """Join per-batch quantiles to scored rows and apply every rule.
 
     ``batch_count`` is the number of distinct batches when the caller has
     checked it (it decides whether the quantile table is broadcast).
     """
-    thresholds = batch_thresholds(valued, batch_col).drop("rows")
+    thresholds = batch_thresholds(valued, batch_col, large_batches).drop("rows")
     joined = join_per_batch(valued, thresholds, batch_col, batch_count, bound)
     return apply_rules(joined)
 
 
 def score_and_enrich(rows: DataFrame, scorer: Scorer | None = None, batch_col: str = "snapshot_date",
                      batch_count: int | None = None, materialize: bool = False,
-                     bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
+                     bound: int = BROADCAST_ROW_BOUND, large_batches=()) -> DataFrame:
     """Raw customer rows -> the scored table.
 
     The fixed scorer needs no batch statistics, so one quantile pass follows
@@ -109,19 +110,20 @@ def score_and_enrich(rows: DataFrame, scorer: Scorer | None = None, batch_col: s
     the batch's revenue p75 first: then revenue quantiles are computed before
     scoring and CLV quantiles after it (two aggregates over the batch key).
     ``materialize`` checkpoints the scored rows, so an expensive model is
-    applied once although two branches read its output.
+    applied once although two branches read its output. ``large_batches``
+    lists batches big enough for the bracketed quantile method.
     """
     if scorer is None:
         valued = score_rows(rows, None)
         if materialize:
             valued = materialize(valued)
-        return enrich(valued, batch_col, batch_count, bound)
+        return enrich(valued, batch_col, batch_count, bound, large_batches)
     features = add_row_features(rows)
-    revenue = revenue_thresholds(features, batch_col)
+    revenue = revenue_thresholds(features, batch_col, large_batches)
     flagged = join_per_batch(features, revenue, batch_col, batch_count, bound).withColumn(
         "high_value_customer_flag", high_value_customer_flag())
     valued = add_value(scorer(flagged))
     if materialize:
         valued = materialize(valued)
-    clv = clv_thresholds(valued, batch_col)
+    clv = clv_thresholds(valued, batch_col, large_batches)
     return apply_rules(join_per_batch(valued, clv, batch_col, batch_count, bound))

@@ -31,3 +31,16 @@ def join_per_batch(big: DataFrame, small: DataFrame, key: str, small_rows: int |
     if small_rows is not None and small_rows <= bound:
         return big.join(F.broadcast(small), key, "left")
     return big.join(small, key, "left")
+
+
+def batch_sizes(df: DataFrame, key: str, bound: int = BROADCAST_ROW_BOUND) -> dict | None:
+    """Rows per batch key (at most ``bound`` keys, else None), from one
+    grouped count over the key column alone."""
+    rows = df.groupBy(key).count().limit(bound + 1).collect()
+    if len(rows) > bound:
+        return None
+    return {r[key]: r["count"] for r in rows}
+
+
+def large_keys(sizes: dict | None, threshold: int) -> list:
+    return [] if not sizes else [k for k, n in sizes.items() if n > threshold]

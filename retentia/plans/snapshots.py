@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import dedup_snapshots
 from ..operators.enrich import Scorer, score_and_enrich, score_rows
-from ..operators.joins import distinct_keys_at_most
+from ..operators.joins import batch_sizes, large_keys
+from ..operators.thresholds import LARGE_BATCH_ROWS
 from ..sources.tables import read_snapshots
 
 Month = dt.date | str | None
@@ -54,14 +55,16 @@ def scored(spark: SparkSession, base_dir: str, month: Month = None,
            scorer: Scorer | None = None) -> DataFrame:
     """The enriched scored table of the current snapshot rows.
 
-    Each month is a batch for the quantile rules. With one month the quantile
-    table has one row; for all months its size is checked on the raw month
-    column before it is broadcast.
+    Each month is a batch for the quantile rules. Rows per month are counted
+    on the raw month column first: the count of months bounds the quantile
+    table before it is broadcast, and months above the large-batch size use
+    the bracketed quantile method.
     """
     raw = raw_snapshots(spark, base_dir, month)
-    batches = 1 if month is not None else distinct_keys_at_most(raw, "snapshot_date")
-    return score_and_enrich(dedup_snapshots(raw), scorer, "snapshot_date", batches,
-                            materialize=scorer is not None)
+    sizes = batch_sizes(raw, "snapshot_date")
+    return score_and_enrich(dedup_snapshots(raw), scorer, "snapshot_date",
+                            None if sizes is None else len(sizes), materialize=scorer is not None,
+                            large_batches=large_keys(sizes, LARGE_BATCH_ROWS))
 
 
 def valued(spark: SparkSession, base_dir: str, month: Month = None,

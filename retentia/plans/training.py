@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from ..functions.numeric import r4, round_even
 from ..operators import model as mdl
 from ..operators.enrich import Scorer, score_and_enrich
-from ..operators.joins import distinct_keys_at_most
+from ..operators.joins import batch_sizes, large_keys
+from ..operators.thresholds import LARGE_BATCH_ROWS
 from ..schema import (BASELINE_THRESHOLD, DEFAULT_LABEL_THRESHOLD, MODEL_INPUTS, SNAPSHOT_COLUMNS)
 from ..session import checkpoint_root, ensure_checkpoint_dir, materialize
 from ..sources.tables import table_path
@@ -362,9 +363,10 @@ def run_training(spark: SparkSession, base_dir: str, target_dir: str,
                           "rank int, feature string, importance double") \
         .write.mode("overwrite").parquet(os.path.join(target_dir, "feature_importance"))
     base_rows = features.select(*SNAPSHOT_COLUMNS)
-    n_months = distinct_keys_at_most(base_rows, "snapshot_date")
-    scored = score_and_enrich(base_rows, model_scorer(trees), "snapshot_date", n_months,
-                              materialize=True)
+    sizes = batch_sizes(base_rows, "snapshot_date")
+    scored = score_and_enrich(base_rows, model_scorer(trees), "snapshot_date",
+                              None if sizes is None else len(sizes), materialize=True,
+                              large_batches=large_keys(sizes, LARGE_BATCH_ROWS))
     scored.write.mode("overwrite").partitionBy("snapshot_date").parquet(os.path.join(target_dir, "scored"))
     scored_back = spark.read.parquet(os.path.join(target_dir, "scored"))
     segment_measures(scored_back, ["snapshot_date", "segment"]).write.mode("overwrite") \
