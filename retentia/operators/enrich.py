@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.features import high_value_customer_flag, row_feature_inputs, row_features
 from ..functions.scoring import fixed_churn_probability
-from ..session import materialize
+from ..session import materialize as checkpoint_once
 from .joins import BROADCAST_ROW_BOUND, join_per_batch
 from .thresholds import batch_thresholds, clv_thresholds, revenue_thresholds
 
@@ -116,7 +116,7 @@ def score_and_enrich(rows: DataFrame, scorer: Scorer | None = None, batch_col: s
     if scorer is None:
         valued = score_rows(rows, None)
         if materialize:
-            valued = materialize(valued)
+            valued = checkpoint_once(valued)
         return enrich(valued, batch_col, batch_count, bound, large_batches)
     features = add_row_features(rows)
     revenue = revenue_thresholds(features, batch_col, large_batches)
@@ -124,6 +124,6 @@ def score_and_enrich(rows: DataFrame, scorer: Scorer | None = None, batch_col: s
         "high_value_customer_flag", high_value_customer_flag())
     valued = add_value(scorer(flagged))
     if materialize:
-        valued = materialize(valued)
+        valued = checkpoint_once(valued)
     clv = clv_thresholds(valued, batch_col, large_batches)
     return apply_rules(join_per_batch(valued, clv, batch_col, batch_count, bound))
