@@ -93,7 +93,7 @@ def lloyd(x: np.ndarray, centers: np.ndarray, max_iter: int = MAX_ITER) -> tuple
     return centers, float(d[np.arange(len(x)), np.argmin(d, axis=1)].sum())
 
 
-HARTIGAN_MAX_ROWS = 500
+HARTIGAN_MAX_ROWS = 150
 
 
 def hartigan(x: np.ndarray, centers: np.ndarray, max_passes: int = 50) -> np.ndarray:
