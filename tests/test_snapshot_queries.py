@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retentia.plans import features, portfolio, serving, uplift
+from retentia.plans import features, portfolio, serving, trends, uplift
 
 from .compare import assert_same_rows
 
@@ -43,6 +43,8 @@ CASES = [
     (uplift.uplift_summary, uplift.UPLIFT_SUMMARY_SQL, ["snapshot_date"]),
     (uplift.uplift_targets, uplift.UPLIFT_TARGETS_SQL, ["snapshot_date", "rank"]),
     (uplift.uplift_report, uplift.UPLIFT_REPORT_SQL, ["snapshot_date"]),
+    (trends.risk_trend, trends.RISK_TREND_SQL, ["snapshot_date", "segment"]),
+    (trends.retention_cohorts, trends.RETENTION_COHORTS_SQL, ["cohort_month", "months_since_first"]),
 ]
 
 
