@@ -16,6 +16,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators.dedup import latest_per_key
 from ..sources.tables import read_table
 from . import snapshots as snap
@@ -133,7 +134,7 @@ def run_crm_sync(spark: SparkSession, base_dir: str, target_dir: str) -> DataFra
     crm = read_crm(spark, base_dir)
     previous = _latest_version(spark, state_root)
     merged = merge_state(previous, crm)
-    version = _next_version(state_root)
+    version = _next_version(spark, state_root)
     merged.write.mode("overwrite").parquet(os.path.join(state_root, f"v={version}"))
     history_path = os.path.join(target_dir, "crm_sync_history")
     outcomes = sync_outcomes(crm, known_customers(spark, base_dir))
@@ -145,21 +146,17 @@ def run_crm_sync(spark: SparkSession, base_dir: str, target_dir: str) -> DataFra
         .withColumn("rank", F.row_number().over(w))
 
 
-def _next_version(root: str) -> int:
-    if not os.path.isdir(root):
-        return 0
-    versions = [int(d.split("=", 1)[1]) for d in os.listdir(root) if d.startswith("v=")]
+def _next_version(spark: SparkSession, root: str) -> int:
+    versions = [int(d.split("=", 1)[1]) for d in storage.list_names(spark, root) if d.startswith("v=")]
     return max(versions, default=-1) + 1
 
 
 def _latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    if not os.path.isdir(root):
-        return None
-    done = [int(d.split("=", 1)[1]) for d in os.listdir(root)
-            if d.startswith("v=") and os.path.exists(os.path.join(root, d, "_SUCCESS"))]
+    done = [int(d.split("=", 1)[1]) for d in storage.list_names(spark, root)
+            if d.startswith("v=") and storage.is_complete(spark, f"{root}/{d}")]
     if not done:
         return None
-    return spark.read.parquet(os.path.join(root, f"v={max(done)}"))
+    return spark.read.parquet(f"{root}/v={max(done)}")
 
 
 def crm_feed(spark: SparkSession, base_dir: str, month=snap.LATEST) -> DataFrame:

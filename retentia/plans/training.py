@@ -29,6 +29,7 @@ from ..operators.enrich import Scorer, score_and_enrich
 from ..operators.joins import batch_sizes, large_keys
 from ..operators.thresholds import LARGE_BATCH_ROWS
 from ..schema import (BASELINE_THRESHOLD, DEFAULT_LABEL_THRESHOLD, MODEL_INPUTS, SNAPSHOT_COLUMNS)
+from .. import storage
 from ..session import checkpoint_root, ensure_checkpoint_dir, materialize
 from ..sources.tables import table_path
 from . import snapshots as snap
@@ -178,20 +179,23 @@ def _fingerprint(base_dir: str, params: TreeParams) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def save_models(models: FittedModels, path: str) -> None:
     models.logistic.write().overwrite().save(os.path.join(path, "logistic"))
     models.trees.write().overwrite().save(os.path.join(path, "boosted_trees"))
     meta = {"slots": models.preprocessing.slots(), "counts": {str(k): v for k, v in models.counts.items()}}
-    with open(os.path.join(path, "layout.json"), "w") as fh:
-        json.dump(meta, fh)
+    storage.write_text(_session(), os.path.join(path, "layout.json"), json.dumps(meta))
 
 
 def load_models(path: str) -> tuple[PipelineModel, PipelineModel, dict]:
     """Load both saved pipelines; a folder without a model is an error."""
-    if not os.path.exists(os.path.join(path, "layout.json")):
+    text = storage.read_text(_session(), os.path.join(path, "layout.json"))
+    if text is None:
         raise FileNotFoundError(f"no saved churn model at {path}")
-    with open(os.path.join(path, "layout.json")) as fh:
-        meta = json.load(fh)
+    meta = json.loads(text)
     return (PipelineModel.load(os.path.join(path, "logistic")),
             PipelineModel.load(os.path.join(path, "boosted_trees")), meta)
 
@@ -203,7 +207,7 @@ def trained_model_dir(spark: SparkSession, base_dir: str, params: TreeParams = T
     if root.startswith("file:"):
         root = root[len("file:"):]
     path = os.path.join(root, "models", _fingerprint(base_dir, params))
-    if not os.path.exists(os.path.join(path, "layout.json")):
+    if not storage.exists(spark, os.path.join(path, "layout.json")):
         train = _train_rows(spark, base_dir)
         save_models(fit_models(train, params), path)
     return path
@@ -410,15 +414,13 @@ def retrain_guarded(spark: SparkSession, base_dir: str, as_of: str = "2026-03-01
                              .where(F.col("split") == "test"))
     promoted = auc_raw is not None and auc_raw >= guardrail
     active_file = os.path.join(registry, "active.json")
-    active = None
-    if os.path.exists(active_file):
-        with open(active_file) as fh:
-            active = json.load(fh).get("version")
+    text = storage.read_text(spark, active_file)
+    active = json.loads(text).get("version") if text else None
     version = active
     if promoted:
         version = f"model-{uuid.uuid4().hex[:10]}"
-        with open(active_file, "w") as fh:
-            json.dump({"version": version, "path": facts["models_path"], "as_of": str(as_of_date)}, fh)
+        storage.write_text(spark, active_file, json.dumps(
+            {"version": version, "path": facts["models_path"], "as_of": str(as_of_date)}))
     row = (as_of_date, lookback_days, float(guardrail), int(facts["training_rows"]),
            None if auc_raw is None else _round4(auc_raw), bool(promoted), version)
     schema = T.StructType([
