@@ -87,8 +87,20 @@ def numeric_value(column: str):
 
 
 def medians(train: DataFrame, columns=NUMERIC_MODEL_INPUTS) -> list[tuple[int, str, float | None]]:
-    row = train.agg(*[F.percentile(numeric_value(c), 0.5).alias(c) for c in columns]).first()
-    return [(i, c, row[c]) for i, c in enumerate(columns)]
+    """Exact median of each input over non-null values. A train split above
+    the large-batch size uses the bracketed method, so no single task holds
+    every distinct value of a column."""
+    from .thresholds import LARGE_BATCH_ROWS, exact_quantiles
+    n = train.count()
+    if n <= LARGE_BATCH_ROWS:
+        row = train.agg(*[F.percentile(numeric_value(c), 0.5).alias(c) for c in columns]).first()
+        return [(i, c, row[c]) for i, c in enumerate(columns)]
+    values = train.select(F.lit(0).alias("_all"), *[numeric_value(c).alias(c) for c in columns])
+    out = []
+    for i, c in enumerate(columns):
+        q = exact_quantiles(values.select("_all", c), "_all", c, [0.5], large_batches=[0]).first()
+        out.append((i, c, q["_q"][0] if q is not None else None))
+    return out
 
 
 def modes(train: DataFrame, columns=CATEGORICAL_MODEL_INPUTS) -> list[tuple[int, str, str | None, int | None]]:
