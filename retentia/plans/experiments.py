@@ -1,8 +1,8 @@
 """Retention experiments: per-experiment A/B test with a pooled
 two-proportion z-test, the experiment report, and assignment integrity.
 
-Everything is two grouped aggregates (per customer and arm, then per
-experiment and arm); an experiment holding a third of all assignments is
+Everything is two grouped aggregates (per experiment and customer, then per
+experiment); an experiment holding a third of all assignments is
 reduced map-side before its rows move.
 """
 
@@ -31,21 +31,24 @@ def counted_assignments(assignments: DataFrame) -> DataFrame:
     """One outcome per (experiment, customer, arm): identical rows collapse,
     only control/treatment rows with an observed outcome count, customers
     with counted rows in both arms are left out, and within an arm the latest
-    assignment counts."""
+    assignment counts. One aggregate per (experiment, customer) keeps the
+    latest row of each arm, so exclusion needs no second shuffle."""
     rows = (assignments.distinct()
             .withColumn("_arm", _arm()).withColumn("_cust", _customer())
             .where(F.col("_arm").isin(*ARMS) & F.col("retained").isNotNull()))
-    latest = rows.groupBy("experiment_id", "_cust", "_arm").agg(
-        F.max(F.struct("assigned_at", "retained", "clv", "action_cost", "observed_at")).alias("_v"))
-    arms_per_customer = Window.partitionBy("experiment_id", "_cust")
-    single = (latest.withColumn("_arms", F.size(F.collect_set("_arm").over(arms_per_customer)))
-              .where(F.col("_arms") == 1))
-    return single.select("experiment_id", F.col("_cust").alias("customer"), F.col("_arm").alias("arm"),
-                         F.col("_v.retained").alias("retained"), F.col("_v.clv").alias("clv"),
-                         F.col("_v.action_cost").alias("action_cost"))
-
-
-def test_results(counted: DataFrame) -> DataFrame:
+    packed = F.struct("assigned_at", "retained", "clv", "action_cost", "observed_at")
+    per_customer = rows.groupBy("experiment_id", "_cust").agg(
+        F.max(F.when(F.col("_arm") == "control", packed)).alias("_control"),
+        F.max(F.when(F.col("_arm") == "treatment", packed)).alias("_treatment"))
+    single = per_customer.where(F.col("_control").isNull() | F.col("_treatment").isNull())
+    arm = F.when(F.col("_control").isNotNull(), F.lit("control")).otherwise(F.lit("treatment"))
+    chosen = F.coalesce(F.col("_control"), F.col("_treatment"))
+    return single.select("experiment_id", F.col("_cust").alias("customer"), arm.alias("arm"),
+                         chosen["retained"].alias("retained"), chosen["clv"].alias("clv"),
+                         chosen["action_cost"].alias("action_cost"))
+
+
+def ab_results(counted: DataFrame) -> DataFrame:
     """Uplift, incremental revenue, z-score and decision per experiment."""
     per = counted.groupBy("experiment_id").agg(
         F.count_if(F.col("arm") == "control").alias("nc"),
@@ -76,7 +79,7 @@ def test_results(counted: DataFrame) -> DataFrame:
 
 
 def ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    return test_results(counted_assignments(read_table(spark, base_dir, "experiment_assignments")))
+    return ab_results(counted_assignments(read_table(spark, base_dir, "experiment_assignments")))
 
 
 def experiment_report(experiments: DataFrame, results: DataFrame) -> DataFrame:
