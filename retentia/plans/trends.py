@@ -1,5 +1,6 @@
 """Trends over months: revenue at risk per segment against the previous
-month, and retention of customer cohorts by first snapshot month.
+month, and retention of customer cohorts by first snapshot month (overall
+and by acquisition channel).
 
 Both reduce rows first (per month and segment; per customer) and join only
 the reduced tables: the per-segment table has months x 7 rows, and a
@@ -52,6 +53,31 @@ def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
                     round_even(F.col("customers") / F.col("cohort_size"), 4).alias("retention_rate")))
 
 
+def retention_cohorts_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cohort table split by the acquisition channel recorded on each
+    customer's first current snapshot (null channel is its own group)."""
+    months = snap.deduplicated(spark, base_dir).select("customer_id", "snapshot_date",
+                                                       "acquisition_channel")
+    per_customer = Window.partitionBy("customer_id")
+    first = F.min(F.struct("snapshot_date", "acquisition_channel")).over(per_customer)
+    tagged = (months.withColumn("_first", first)
+              .withColumn("cohort_month", F.col("_first.snapshot_date"))
+              .withColumn("first_channel", F.col("_first.acquisition_channel"))
+              .withColumn("months_since_first",
+                          F.months_between("snapshot_date", "cohort_month").cast("int")))
+    counts = tagged.groupBy("cohort_month", "first_channel", "months_since_first").agg(
+        F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since_first") == 0).select(
+        F.col("cohort_month").alias("_month"), F.col("first_channel").alias("_channel"),
+        F.col("customers").alias("cohort_size"))
+    # A null channel is a group of its own, so match it null-safely.
+    same = (F.col("cohort_month") == F.col("_month")) & F.col("first_channel").eqNullSafe(F.col("_channel"))
+    return (counts.join(sizes, same, "left")
+            .select("cohort_month", F.col("first_channel").alias("acquisition_channel"),
+                    "months_since_first", "customers", "cohort_size",
+                    round_even(F.col("customers") / F.col("cohort_size"), 4).alias("retention_rate")))
+
+
 # ------------------------------------------------------- reference SQL --
 
 RISK_TREND_SQL = scored_query("""
@@ -83,3 +109,25 @@ counts AS (
 SELECT c.cohort_month, c.months_since_first, c.customers, s.customers AS cohort_size,
        round_even(c.customers / s.customers, 4) AS retention_rate
 FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since_first = 0"""
+
+RETENTION_COHORTS_BY_CHANNEL_SQL = """
+WITH months AS (
+  SELECT customer_id, snapshot_date, acquisition_channel FROM account_snapshots
+  QUALIFY row_number() OVER (PARTITION BY customer_id, snapshot_date
+                             ORDER BY ingested_at DESC, snapshot_id DESC) = 1
+),
+firsts AS (
+  SELECT customer_id, snapshot_date AS cohort_month, acquisition_channel AS first_channel FROM months
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date) = 1
+),
+counts AS (
+  SELECT f.cohort_month, f.first_channel,
+         CAST(date_diff('month', f.cohort_month, m.snapshot_date) AS INTEGER) AS months_since_first,
+         CAST(count(*) AS BIGINT) AS customers
+  FROM months m JOIN firsts f USING (customer_id) GROUP BY ALL
+)
+SELECT c.cohort_month, c.first_channel AS acquisition_channel, c.months_since_first, c.customers,
+       s.customers AS cohort_size, round_even(c.customers / s.customers, 4) AS retention_rate
+FROM counts c JOIN counts s
+  ON s.cohort_month = c.cohort_month AND s.first_channel IS NOT DISTINCT FROM c.first_channel
+ AND s.months_since_first = 0"""

@@ -45,6 +45,8 @@ CASES = [
     (uplift.uplift_report, uplift.UPLIFT_REPORT_SQL, ["snapshot_date"]),
     (trends.risk_trend, trends.RISK_TREND_SQL, ["snapshot_date", "segment"]),
     (trends.retention_cohorts, trends.RETENTION_COHORTS_SQL, ["cohort_month", "months_since_first"]),
+    (trends.retention_cohorts_by_channel, trends.RETENTION_COHORTS_BY_CHANNEL_SQL,
+     ["cohort_month", "acquisition_channel", "months_since_first"]),
 ]
 
 
