@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import storage
+from ..functions.numeric import round_even
 from ..operators.dedup import latest_per_key
 from ..sources.tables import read_table
 from . import snapshots as snap
@@ -70,7 +71,7 @@ def match_per_sync(crm: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _rate(matched: str, received: str) -> Column:
-    return F.bround(F.col(matched) / F.greatest(F.col(received), F.lit(1)), 3)
+    return round_even(F.col(matched) / F.greatest(F.col(received), F.lit(1)), 3)
 
 
 def crm_match(spark: SparkSession, base_dir: str) -> DataFrame:
