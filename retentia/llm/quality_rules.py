@@ -80,7 +80,7 @@ def _window_hashes(words: str) -> Column:
     only within their document, so a false match needs two of its windows to
     collide: less than 1 in 10**9 for a document of 100,000 words."""
     count = F.size(words) - (WINDOW - 1)
-    parts = lambda i: [F.get(F.col(words), i + k) for k in range(WINDOW)]
+    parts = lambda i: [F.get(F.col(words), i + k) for k in range(WINDOW)]
     return F.when(count > 0, F.transform(
         F.sequence(F.lit(0), count - 1), lambda i: F.xxhash64(*parts(i)))).otherwise(
         F.array().cast("array<bigint>"))
@@ -138,7 +138,7 @@ def measure_quality(docs: DataFrame, text: str = "text", keys: tuple[str, ...] =
 def apply_rules(measured: DataFrame, base: tuple[Rule, ...] = BASE_RULES,
                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to a table of measures."""
-    passes = lambda table: reduce(Column.__and__, (r.passes() for r in table), F.lit(True))
+    passes = lambda table: reduce(Column.__and__, (r.passes() for r in table), F.lit(True))
     return measured.withColumns({"base_failed": ~passes(base), "kept": passes(base) & passes(rules)})
 
 
