@@ -7,6 +7,7 @@ training sequences. Each stage reads the stored result of the one before."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retentia.llm.decontamination import decontaminate
 from retentia.llm.near_duplicates import keep_one_of_each_group
@@ -16,6 +17,11 @@ from retentia.llm.quality_model import drop_poor_documents
 from retentia.llm.tables import read_corpus, written
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``n_chars`` follows the text after a stage that changes it."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from ``labels``, accepts."""
     return drop_poor_documents(docs, read_corpus(spark, sf_dir, "labels"))
@@ -28,12 +34,12 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages they share with ``benchmark``."""
-    return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return _measured(decontaminate(docs, read_corpus(spark, sf_dir, "benchmark")))
 
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return mask_personal_data(docs)
+    return _measured(mask_personal_data(docs))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
