@@ -7,7 +7,7 @@ dot product between its n-gram counts and the weights."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -41,14 +41,14 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     return (grams ^ grams >> np.uint32(15)) & np.uint32(BUCKETS - 1)
 
 
-def train_ftrl(examples: list[tuple[bytes, int]]) -> np.ndarray:
+def train_ftrl(examples: Iterable[tuple[bytes, int]]) -> np.ndarray:
     """Weights per bucket, the bias last; all zero without examples."""
     z, n, w = (np.zeros(BUCKETS + 1) for _ in range(3))
     rows = []
     for text, label in examples:
         buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
-        at = np.append(buckets, BUCKETS).astype(np.int64)
-        rows.append((at, np.append(counts * (SCALE / max(1, counts.sum())), 1.0), label))
+        at = np.append(buckets, BUCKETS).astype(np.int32)
+        rows.append((at, np.append(counts * (SCALE / max(1, counts.sum())), 1.0).astype(np.float32), label))
     for _ in range(EPOCHS):
         for at, x, label in rows:
             p = 1 / (1 + np.exp(-np.clip(w[at] @ x, -35, 35)))
@@ -63,8 +63,8 @@ def train_ftrl(examples: list[tuple[bytes, int]]) -> np.ndarray:
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    examples = [(text or b"", label) for batch in batches
-                for text, label in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["label"].to_pylist())]
+    examples = ((text.as_buffer().to_pybytes() if text.is_valid else b"", label.as_py()) for batch in batches
+                for text, label in zip(batch["text"].cast(pa.binary()), batch["label"]))
     yield pa.RecordBatch.from_pydict({"weights": [train_ftrl(examples).tobytes()]})
 
 
