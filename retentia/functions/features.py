@@ -25,8 +25,8 @@ def engagement_score(raw=None) -> Column:
 
 
 def support_pressure_raw() -> Column:
-    return (F.col("support_tickets_last_90_days") * 8
-            + F.col("unresolved_tickets") * 18
+    return (F.col("support_tickets_last_90_days").cast("double") * 8
+            + F.col("unresolved_tickets").cast("double") * 18
             + (10 - F.col("satisfaction_score")) * 4)
 
 
@@ -37,7 +37,7 @@ def support_pressure_score(raw=None) -> Column:
 def payment_risk_score() -> Column:
     discount_points = (F.when(F.col("discount_used"), F.lit(8))
                        .when(~F.col("discount_used"), F.lit(0)))
-    raw = F.col("late_payments") * 18 + discount_points
+    raw = F.col("late_payments").cast("double") * 18 + discount_points
     return clip(raw.cast("double"), 0, 100)
 
 

@@ -51,16 +51,25 @@ def nan_to_null(x) -> Column:
 _EXACT = T.DecimalType(38, 10)
 
 
+def _exact_or_double(x, exact, plain) -> Column:
+    """The exact figure, or the floating-point one when a value or the total
+    is too large for the accumulator."""
+    x = col_(x)
+    value = x.try_cast(_EXACT)
+    fits = F.count_if(x.isNotNull() & value.isNull()) == 0
+    return F.coalesce(F.when(fits, exact(value)).cast(T.DoubleType()), plain(x.cast(T.DoubleType())))
+
+
 def exact_sum(x) -> Column:
-    return F.sum(col_(x).cast(_EXACT))
+    return _exact_or_double(x, F.try_sum, F.sum)
 
 
 def exact_avg(x) -> Column:
-    return F.avg(col_(x).cast(_EXACT)).cast(T.DoubleType())
+    return _exact_or_double(x, F.try_avg, F.avg)
 
 
 def sum_rounded(x, places: int = 2, empty_as_zero: bool = True) -> Column:
-    total = round_even(exact_sum(x).cast(T.DoubleType()), places)
+    total = round_even(exact_sum(x), places)
     return F.coalesce(total, F.lit(0.0)) if empty_as_zero else total
 
 

@@ -252,24 +252,33 @@ def with_rates(counts: DataFrame) -> DataFrame:
         ratio(2 * tp, 2 * tp + fp + fn).alias("f1_score"))
 
 
+#: Slices of the score range 0 to 1 that are ranked separately.
+AUC_SLICES = 4096
+
+
 def exact_auc(scored: DataFrame, score: str, label: str = "churn") -> DataFrame:
     """Exact ROC-AUC with tied scores counting one half, as one row with the
     class counts.
 
-    Rows are first reduced to one per distinct score; the running count of
-    negatives below each score is a prefix sum computed per range partition
-    plus a per-partition offset, so no single task sorts all scores.
+    Rows are first reduced to one per distinct score. Scores are cut into
+    slices by a fixed function of the score, so the count of negatives below a
+    score is the count in lower slices plus a running count within its own.
+    Null scores rank below all others, NaN above.
     """
+    value = F.col(score)
+    slice_ = (F.when(value.isNull(), -1).when(F.isnan(value), AUC_SLICES)
+              .otherwise(F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), value)) * AUC_SLICES)).cast("int"))
     per_score = scored.groupBy(score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    ranged = per_score.repartitionByRange(score).withColumn("_part", F.spark_partition_id())
-    offsets = ranged.groupBy("_part").agg(F.sum("neg").alias("_part_neg"))
-    w_off = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.withColumn("_offset", F.coalesce(F.sum("_part_neg").over(w_off), F.lit(0)))
-    w = Window.partitionBy("_part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    cum = (ranged.withColumn("_below_in_part", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-           .join(F.broadcast(offsets.select("_part", "_offset")), "_part"))
-    pairs = F.col("pos") * (F.col("_below_in_part") + F.col("_offset") + F.col("neg") * 0.5)
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    ).withColumn("_slice", slice_)
+    below = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_score.groupBy("_slice").agg(F.sum("neg").alias("_slice_neg")).select(
+        "_slice", F.coalesce(F.sum("_slice_neg").over(below), F.lit(0)).alias("_offset"))
+    w = Window.partitionBy("_slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    # At most AUC_SLICES + 2 offsets are broadcast.
+    cum = (per_score.withColumn("_below_in_slice", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+           .join(F.broadcast(offsets), "_slice"))
+    pairs = F.col("pos") * (F.col("_below_in_slice") + F.col("_offset") + F.col("neg") * 0.5)
     totals = cum.agg(F.sum(pairs).alias("_wins"), F.sum("pos").alias("positives"),
                      F.sum("neg").alias("negatives"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),

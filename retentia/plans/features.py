@@ -20,7 +20,7 @@ from .scored_snapshots_sql import (REASONS_ARRAY_SQL, explanation_sql, rationale
 
 def snapshot_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per customer and month with its version counts."""
-    raw = snap.raw_snapshots(spark, base_dir)
+    raw = snap.raw_snapshots(spark, base_dir).select("customer_id", "snapshot_date", "snapshot_id", "ingested_at")
     return dedup_snapshots_with_counts(raw).select(
         "customer_id", "snapshot_date", "snapshot_id", "ingested_at", "versions", "delivered_rows")
 

@@ -46,9 +46,15 @@ def raw_snapshots(spark: SparkSession, base_dir: str, month: Month = None) -> Da
     return raw
 
 
+def current_rows(raw: DataFrame) -> DataFrame:
+    """Deduplicated rows without the free text, which no score or report reads
+    and which is most of a row's bytes."""
+    return dedup_snapshots(raw.drop("notes"))
+
+
 def deduplicated(spark: SparkSession, base_dir: str, month: Month = None) -> DataFrame:
     """Current snapshot rows, optionally for one month ('latest' or a date)."""
-    return dedup_snapshots(raw_snapshots(spark, base_dir, month))
+    return current_rows(raw_snapshots(spark, base_dir, month))
 
 
 def scored(spark: SparkSession, base_dir: str, month: Month = None,
@@ -62,7 +68,7 @@ def scored(spark: SparkSession, base_dir: str, month: Month = None,
     """
     raw = raw_snapshots(spark, base_dir, month)
     sizes = batch_sizes(raw, "snapshot_date")
-    return score_and_enrich(dedup_snapshots(raw), scorer, "snapshot_date",
+    return score_and_enrich(current_rows(raw), scorer, "snapshot_date",
                             None if sizes is None else len(sizes), materialize=scorer is not None,
                             large_batches=large_keys(sizes, LARGE_BATCH_ROWS))
 
