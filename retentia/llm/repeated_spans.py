@@ -31,6 +31,8 @@ STARTS = REACH + 1
 WIDTH = 2 * REACH + GRAM
 #: Bytes of text whose anchors share a bucket, on average.
 BUCKET_BYTES = 48_000_000
+#: The bytes around anchors are several times larger, and get so many times the buckets.
+TEXT_BUCKETS = 6
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +87,18 @@ def repeated_starts(columns: np.ndarray, docs: np.ndarray, first: np.ndarray, la
     return found.T
 
 
-def _dealt(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with the values that belong there."""
-    order = np.argsort(buckets, kind="stable")
+def _dealt(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray],
+           steps: str = "") -> Iterator[pa.RecordBatch]:
+    """One row per bucket with the values that belong there. Texts are ordered
+    by hash, so that equal ones lie side by side and compress well; the column
+    ``steps`` holds differences, which are small numbers."""
+    buckets = (hashes % buckets).astype(np.int32)
+    order = np.lexsort((hashes, buckets)) if "text" in columns else np.argsort(buckets, kind="stable")
     for part in np.split(order, _changes(buckets[order])[1:]) if len(order) else []:
-        row = {name: [v[part].tobytes() if v.ndim > 1 else v[part]] for name, v in columns.items()}
+        row = {name: [pa.compress(v[part].tobytes(), "zstd", asbytes=True) if v.ndim > 1 else v[part]]
+               for name, v in columns.items()}
+        if steps:
+            row[steps] = [np.diff(row[steps][0], prepend=row[steps][0].dtype.type(0))]
         yield pa.RecordBatch.from_pydict({"bucket": pa.array([buckets[part[0]]], pa.int32()), **row})
 
 
@@ -97,7 +106,7 @@ def _joined(table: pa.Table, name: str) -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
-_LONGS = T.ArrayType(T.LongType())
+_LONGS, _INTS = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
 
 
 def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
@@ -108,11 +117,12 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             if found:
                 at, hashes = (np.concatenate(v) for v in zip(*found))
                 ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(p) for p, _ in found])
-                yield from _dealt((hashes % buckets).astype(np.int32), {
-                    "hash": hashes.view(np.int32), "doc": ids, "at": at.astype(np.int32)})
+                yield from _dealt(hashes, buckets, {
+                    "hash": hashes.view(np.int32), "doc": ids, "at": at.astype(np.int32)}, steps="at")
 
     def shared(table: pa.Table) -> pa.Table:
-        hashes, ids, at = (_joined(table, c) for c in ("hash", "doc", "at"))
+        hashes, ids = _joined(table, "hash"), _joined(table, "doc")
+        at = np.concatenate([np.cumsum(steps.values.to_numpy()) for steps in table["at"]])
         order = np.lexsort((at, ids, hashes))
         hashes, ids, at = hashes[order], ids[order], at[order]
         edges = _changes(hashes)
@@ -125,7 +135,7 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             pa.array(np.append(first, len(ids)), pa.int32()), pa.array(at[order], pa.int64()))})
 
     parts = docs.mapInArrow(cut, T.StructType().add("bucket", T.IntegerType()).add(
-        "hash", T.ArrayType(T.IntegerType())).add("doc", _LONGS).add("at", T.ArrayType(T.IntegerType())))
+        "hash", _INTS).add("doc", _LONGS).add("at", _INTS))
     found = parts.groupBy("bucket").applyInArrow(shared, T.StructType().add("doc_id", T.LongType()).add("at", _LONGS))
     return written(found.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("anchors")), "shared-anchors")
 
@@ -146,25 +156,29 @@ def _repeats(docs: DataFrame, buckets: int) -> DataFrame:
                 ats.append(at)
                 sizes.append(np.full(len(at), len(text)))
             if texts:
-                yield from _dealt((np.concatenate(hashes) % buckets).astype(np.int32), {
-                    "text": np.concatenate(texts), "doc": np.concatenate(ids), "at": np.concatenate(ats),
-                    "size": np.concatenate(sizes)})
+                yield from _dealt(np.concatenate(hashes), TEXT_BUCKETS * buckets, {
+                    "text": np.concatenate(texts), "doc": np.concatenate(ids),
+                    "at": np.concatenate(ats).astype(np.int32), "size": np.concatenate(sizes).astype(np.int32)})
 
     def repeats(table: pa.Table) -> pa.Table:
-        ids, at, size = (_joined(table, c) for c in ("doc", "at", "size"))
-        texts = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8).reshape(-1, WIDTH)
-        found = repeated_starts(np.ascontiguousarray(texts.T), ids, REACH - at, REACH - at + size - LENGTH)
+        ids, at, size = (_joined(table, c).astype(np.int64) for c in ("doc", "at", "size"))
+        columns, done = np.empty((WIDTH, len(ids)), np.uint8), 0
+        for text, docs_ in zip(table["text"], table["doc"]):
+            n = len(docs_)
+            part = pa.decompress(text.as_buffer(), n * WIDTH, "zstd")
+            columns[:, done:done + n] = np.frombuffer(part, np.uint8).reshape(-1, WIDTH).T
+            done += n
+        found = repeated_starts(columns, ids, REACH - at, REACH - at + size - LENGTH)
         hit = found.any(1)
         start = at - REACH + found.argmax(1)
         end = at + LENGTH - found[:, ::-1].argmax(1)
         return pa.table({"doc_id": ids[hit], "start": start[hit], "end": end[hit]})
 
     parts = docs.mapInArrow(surroundings, T.StructType().add("bucket", T.IntegerType()).add("text", T.BinaryType())
-                            .add("doc", _LONGS).add("at", _LONGS).add("size", _LONGS))
+                            .add("doc", _LONGS).add("at", _INTS).add("size", _INTS))
     spans = parts.groupBy("bucket").applyInArrow(repeats, T.StructType().add("doc_id", T.LongType()).add(
         "start", T.LongType()).add("end", T.LongType()))
-    return written(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")),
-                   "repeated-spans")
+    return spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 _CUT = T.StructType().add("n_removed", T.LongType()).add("n_spans", T.LongType()).add("kept", T.BinaryType())
@@ -194,12 +208,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id are no earlier than each other; rows without one
     are left whole and take nothing from others."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    named = texts.where("doc_id is not null")
+    named, nameless = texts.where("doc_id is not null"), texts.where("doc_id is null")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
     spans = _repeats(named.join(_shared_anchors(named, buckets), "doc_id"), buckets)
     cut = _without(F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans"))
-    return texts.join(spans, "doc_id", "left").withColumn("cut", cut).select(
+    # Both joins deal the same rows by doc_id, so the texts are shuffled once.
+    found = named.join(spans, "doc_id", "left").unionByName(nameless, allowMissingColumns=True)
+    return found.withColumn("cut", cut).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
         _or_zero("cut.n_removed").alias("n_removed"), _or_zero("cut.n_spans").alias("n_spans"),
         F.coalesce("cut.kept", F.encode("text", "utf-8")).alias("kept"))
