@@ -128,16 +128,13 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         edges = _changes(hashes)
         sizes = np.diff(np.append(edges, len(hashes)))
         many = np.repeat(ids[edges] != ids[edges + sizes - 1], sizes)
-        ids, at = ids[many], at[many].astype(np.int64)
-        order = np.argsort(ids, kind="stable")
-        first = _changes(ids[order])
-        return pa.table({"doc_id": ids[order][first], "at": pa.ListArray.from_arrays(
-            pa.array(np.append(first, len(ids)), pa.int32()), pa.array(at[order], pa.int64()))})
+        return pa.table({"doc_id": ids[many], "at": at[many].astype(np.int32)})
 
     parts = docs.mapInArrow(cut, T.StructType().add("bucket", T.IntegerType()).add(
         "hash", _INTS).add("doc", _LONGS).add("at", _INTS))
-    found = parts.groupBy("bucket").applyInArrow(shared, T.StructType().add("doc_id", T.LongType()).add("at", _LONGS))
-    return written(found.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("anchors")), "shared-anchors")
+    found = parts.groupBy("bucket").applyInArrow(shared, T.StructType().add("doc_id", T.LongType()).add(
+        "at", T.IntegerType()))
+    return written(found.groupBy("doc_id").agg(F.collect_list("at").alias("anchors")), "shared-anchors")
 
 
 def _repeats(docs: DataFrame, buckets: int) -> DataFrame:
