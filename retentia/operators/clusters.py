@@ -210,20 +210,23 @@ def with_z(df: DataFrame, stats: DataFrame, batch_col: str, n_batches: int | Non
 def _local_centers(z: DataFrame, batch_col: str, key: str) -> DataFrame:
     """Centers of each small batch, one pandas task per batch (rows with a
     missing input are dropped there). A batch of fewer than k rows makes
-    each row its own center, in key order."""
+    each row its own center, in key order, and names their keys: equal rows
+    cannot be told apart by distance."""
     zc = _z_cols()
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.dropna(subset=zc).sort_values(key)
         if pdf.empty:
-            return pd.DataFrame({batch_col: [], "_centers": []})
+            return pd.DataFrame({batch_col: [], "_centers": [], "_keys": []})
         x = pdf[zc].to_numpy(dtype=float)
         centers = x if len(x) < K else best_centers(x)
         return pd.DataFrame({batch_col: [pdf[batch_col].iloc[0]],
-                             "_centers": [[list(map(float, c)) for c in centers]]})
+                             "_centers": [[list(map(float, c)) for c in centers]],
+                             "_keys": [pdf[key].tolist() if len(x) < K else None]})
 
     schema = T.StructType([z.schema[batch_col],
-                           T.StructField("_centers", T.ArrayType(T.ArrayType(T.DoubleType())))])
+                           T.StructField("_centers", T.ArrayType(T.ArrayType(T.DoubleType()))),
+                           T.StructField("_keys", T.ArrayType(z.schema[key].dataType))])
     return z.select(batch_col, key, *zc).groupBy(batch_col).applyInPandas(fit, schema)
 
 
@@ -286,8 +289,11 @@ def assign_clusters(df: DataFrame, batch_col: str, key: str = "snapshot_id",
         return df.withColumn("cluster_id", F.lit(None).cast("int"))
     centers = parts[0]
     for p in parts[1:]:
-        centers = centers.unionByName(p)
+        centers = centers.unionByName(p, allowMissingColumns=True)
+    if "_keys" not in centers.columns:
+        centers = centers.withColumn("_keys", F.lit(None).cast(T.ArrayType(df.schema[key].dataType)))
     labelled = join_per_batch(zdf, centers, batch_col, len(sizes))
-    cluster = F.when(_complete() & F.col("_centers").isNotNull(), nearest_center())
+    own = (F.array_position("_keys", F.col(key)) - 1).cast("int")
+    cluster = F.when(_complete() & F.col("_centers").isNotNull(), F.coalesce(own, nearest_center()))
     temp = [c for c in labelled.columns if c not in df.columns]
     return labelled.withColumn("cluster_id", cluster).drop(*temp)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions.numeric import round_even
 from ..operators.dedup import latest_per_key
+from ..session import scratch_path
 from ..sources.tables import read_table
 from . import snapshots as snap
 
@@ -128,20 +129,34 @@ def crm_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_records(merge_state(None, read_crm(spark, base_dir)))
 
 
+def update_crm_state(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the extract into the stored state, as a new version of it, and
+    return the records that are live then."""
+    state_root = os.path.join(target_dir or scratch_path(spark, "crm"), "crm_state")
+    merged = merge_state(_latest_version(spark, state_root), read_crm(spark, base_dir))
+    path = os.path.join(state_root, f"v={_next_version(spark, state_root)}")
+    merged.write.parquet(path)
+    return current_records(spark.read.parquet(path))
+
+
+def record_crm_syncs(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the extract into the stored state, append the outcome of each sync
+    that the sync history lacks, and return the history."""
+    target_dir = target_dir or scratch_path(spark, "crm")
+    update_crm_state(spark, base_dir, target_dir)
+    path = os.path.join(target_dir, "crm_sync_history")
+    outcomes = crm_sync(spark, base_dir)
+    columns = outcomes.columns
+    if storage.is_complete(spark, path):
+        outcomes = outcomes.join(spark.read.parquet(path).select("sync_id"), "sync_id", "left_anti")
+    outcomes.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return spark.read.parquet(path).select(*columns)
+
+
 def run_crm_sync(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
-    """CRM sync job: merge the extract into the stored state, append the per
-    sync outcomes to the sync history, and return the newest 25 syncs."""
-    state_root = os.path.join(target_dir, "crm_state")
-    crm = read_crm(spark, base_dir)
-    previous = _latest_version(spark, state_root)
-    merged = merge_state(previous, crm)
-    version = _next_version(spark, state_root)
-    merged.write.mode("overwrite").parquet(os.path.join(state_root, f"v={version}"))
-    history_path = os.path.join(target_dir, "crm_sync_history")
-    outcomes = sync_outcomes(crm, known_customers(spark, base_dir))
-    outcomes.withColumn("recorded_at", F.current_timestamp()) \
-        .write.mode("append").parquet(history_path)
-    history = spark.read.parquet(history_path)
+    """CRM sync job: update the stored state and the sync history, and return
+    the newest 25 syncs."""
+    history = record_crm_syncs(spark, base_dir, target_dir)
     w = Window.orderBy(F.col("synced_at").desc(), F.col("sync_id"))
     return history.orderBy(F.col("synced_at").desc(), F.col("sync_id")).limit(25) \
         .withColumn("rank", F.row_number().over(w))

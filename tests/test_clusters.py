@@ -52,8 +52,9 @@ def test_small_months_keep_rows_nearest_their_cluster(spark, small_dir):
 
 
 def test_tiny_batch_gives_each_row_its_own_cluster(spark):
-    # Made-up rows for the test: three customers in one batch.
-    rows = [(i, "b1", 10.0 * i, float(i), 2.0, 50.0, 7.0, 0.1 * i, 100.0 * i, 20.0) for i in range(3)]
+    # Made-up rows for the test: three customers in one batch, two of them alike.
+    rows = [(i, "b1", 10.0 * i, float(i), 2.0, 50.0, 7.0, 0.1 * i, 100.0 * i, 20.0) for i in range(2)]
+    rows.append((2, *rows[1][1:]))
     df = spark.createDataFrame(rows, "key long, batch string, " + ", ".join(
         f"{c} double" for c in cl.CLUSTER_INPUTS))
     got = cl.assign_clusters(df, "batch", "key").orderBy("key").toPandas()

@@ -46,7 +46,7 @@ def test_crm_sync_job_versions_state_and_keeps_history(spark, small_dir):
     second = crm.run_crm_sync(spark, small_dir, target)
     assert first.count() <= 25 and second.count() <= 25
     history = spark.read.parquet(os.path.join(target, "crm_sync_history"))
-    assert history.count() == 2 * crm.crm_sync(spark, small_dir).count()
+    assert history.count() == crm.crm_sync(spark, small_dir).count()
     versions = sorted(os.listdir(os.path.join(target, "crm_state")))
     assert versions == ["v=0", "v=1"]
     live = crm.current_records(spark.read.parquet(os.path.join(target, "crm_state", "v=1")))
