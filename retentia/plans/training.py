@@ -165,17 +165,10 @@ def model_scorer(model: PipelineModel) -> Scorer:
 
 # ---------------------------------------------------------------- store --
 
-def _fingerprint(base_dir: str, params: TreeParams) -> str:
-    """Identify the training input (path, file sizes and times) and settings."""
-    path = table_path(base_dir, "account_snapshots")
-    files = []
-    if os.path.isdir(path):
-        for root, _, names in os.walk(path):
-            files += [os.path.join(root, n) for n in sorted(names)]
-    elif os.path.exists(path):
-        files = [path]
-    stats = [(f, os.path.getsize(f), int(os.path.getmtime(f))) for f in files]
-    key = json.dumps([os.path.abspath(base_dir), stats, params.__dict__], default=str)
+def _fingerprint(spark: SparkSession, base_dir: str, params: TreeParams) -> str:
+    """Identify the training input (file names, sizes and times) and settings."""
+    stats = storage.file_stats(spark, table_path(base_dir, "account_snapshots"))
+    key = json.dumps([stats, params.__dict__], default=str)
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
@@ -190,14 +183,16 @@ def save_models(models: FittedModels, path: str) -> None:
     storage.write_text(_session(), os.path.join(path, "layout.json"), json.dumps(meta))
 
 
-def load_models(path: str) -> tuple[PipelineModel, PipelineModel, dict]:
-    """Load both saved pipelines; a folder without a model is an error."""
-    text = storage.read_text(_session(), os.path.join(path, "layout.json"))
+def load_models(path: str, spark: SparkSession | None = None) -> tuple[PipelineModel, PipelineModel, dict]:
+    """Load both saved pipelines, in the given session or the active one; a
+    folder without a model is an error."""
+    spark = spark or _session()
+    text = storage.read_text(spark, os.path.join(path, "layout.json"))
     if text is None:
         raise FileNotFoundError(f"no saved churn model at {path}")
     meta = json.loads(text)
-    return (PipelineModel.load(os.path.join(path, "logistic")),
-            PipelineModel.load(os.path.join(path, "boosted_trees")), meta)
+    return (PipelineModel.read().session(spark).load(os.path.join(path, "logistic")),
+            PipelineModel.read().session(spark).load(os.path.join(path, "boosted_trees")), meta)
 
 
 def trained_model_dir(spark: SparkSession, base_dir: str, params: TreeParams = TreeParams()) -> str:
@@ -206,7 +201,7 @@ def trained_model_dir(spark: SparkSession, base_dir: str, params: TreeParams = T
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    path = os.path.join(root, "models", _fingerprint(base_dir, params))
+    path = os.path.join(root, "models", _fingerprint(spark, base_dir, params))
     if not storage.exists(spark, os.path.join(path, "layout.json")):
         train = _train_rows(spark, base_dir)
         save_models(fit_models(train, params), path)
@@ -298,16 +293,17 @@ def feature_importance(spark: SparkSession, base_dir: str, top: int = 20) -> Dat
                          round_even("importance_raw", 5).alias("importance"))
 
 
-def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score all current rows with the fitted trees, then with the same model
-    saved and loaded back in a new session; both columns must agree."""
-    path = trained_model_dir(spark, base_dir)
+def model_roundtrip(spark: SparkSession, base_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
+    """Fit the models and score all current rows with the trees in memory, then
+    with the same model saved and loaded in a new session; both columns must agree."""
+    from ..session import scratch_path
+    models, path = fit_models(_train_rows(spark, base_dir), params), scratch_path(spark, "saved-models")
+    save_models(models, path)
     rows = features_table(spark, base_dir).drop("churn_probability")
-    _, trees, _ = load_models(path)
-    before = probability(trees, rows, "churn_probability_saved").select(
+    before = probability(models.trees, rows, "churn_probability_saved").select(
         "snapshot_id", "churn_probability_saved")
     other = spark.newSession()
-    _, reloaded, _ = load_models(path)
+    _, reloaded, _ = load_models(path, other)
     rows_other = features_table(other, base_dir).drop("churn_probability")
     after = probability(reloaded, rows_other, "churn_probability_loaded").select(
         "snapshot_id", "churn_probability_loaded")

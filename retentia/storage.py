@@ -25,6 +25,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_stats(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file at or below ``path``."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath()), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file atomically: write a sibling, then rename over, so that a
     reader always finds the old or the new one."""

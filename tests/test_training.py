@@ -126,7 +126,7 @@ def test_model_comparison_laws(spark, sf_dir, split_rows):
 
 
 def test_roundtrip_and_missing_model(spark, sf_dir):
-    rows = training.model_roundtrip(spark, sf_dir).toPandas()
+    rows = training.model_roundtrip(spark, sf_dir, training.TreeParams(max_iter=5)).toPandas()
     assert len(rows) == snap.deduplicated(spark, sf_dir).count()
     assert (rows["churn_probability_saved"] == rows["churn_probability_loaded"]).all()
     assert rows["churn_probability_saved"].between(0, 1).all()
