@@ -9,6 +9,7 @@ statistics (or a month-partitioned layout) skip the other months.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ..operators.dedup import dedup_snapshots
 from ..operators.enrich import Scorer, score_and_enrich, score_rows
 from ..operators.joins import batch_sizes, large_keys
 from ..operators.thresholds import LARGE_BATCH_ROWS
+from ..schema import SCORING_INPUTS, SNAPSHOT_KEY_COLUMNS
 from ..sources.tables import read_snapshots
 
 Month = dt.date | str | None
@@ -46,20 +48,26 @@ def raw_snapshots(spark: SparkSession, base_dir: str, month: Month = None) -> Da
     return raw
 
 
-def current_rows(raw: DataFrame) -> DataFrame:
-    """Deduplicated rows without the free text, which no score or report reads
-    and which is most of a row's bytes."""
-    return dedup_snapshots(raw.drop("notes"))
+def current_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Deduplicated rows with their keys and the given columns, or all.
 
+    The columns are chosen before deduplication, which compares whole rows:
+    what is left out is neither read from storage nor shuffled."""
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys([*SNAPSHOT_KEY_COLUMNS, *columns]))
+    return dedup_snapshots(raw)
 
-def deduplicated(spark: SparkSession, base_dir: str, month: Month = None) -> DataFrame:
+
+def deduplicated(spark: SparkSession, base_dir: str, month: Month = None,
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Current snapshot rows, optionally for one month ('latest' or a date)."""
-    return current_rows(raw_snapshots(spark, base_dir, month))
+    return current_rows(raw_snapshots(spark, base_dir, month), columns)
 
 
 def scored(spark: SparkSession, base_dir: str, month: Month = None,
-           scorer: Scorer | None = None) -> DataFrame:
-    """The enriched scored table of the current snapshot rows.
+           scorer: Scorer | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """The enriched scored table of the current snapshot rows: their keys, the
+    columns that scoring reads, the ``extra`` ones and all scored columns.
 
     Each month is a batch for the quantile rules. Rows per month are counted
     on the raw month column first: the count of months bounds the quantile
@@ -68,12 +76,12 @@ def scored(spark: SparkSession, base_dir: str, month: Month = None,
     """
     raw = raw_snapshots(spark, base_dir, month)
     sizes = batch_sizes(raw, "snapshot_date")
-    return score_and_enrich(current_rows(raw), scorer, "snapshot_date",
+    return score_and_enrich(current_rows(raw, [*SCORING_INPUTS, *extra]), scorer, "snapshot_date",
                             None if sizes is None else len(sizes), materialize=scorer is not None,
                             large_batches=large_keys(sizes, LARGE_BATCH_ROWS))
 
 
 def valued(spark: SparkSession, base_dir: str, month: Month = None,
-           scorer: Scorer | None = None) -> DataFrame:
+           scorer: Scorer | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Current rows with row features, churn probability and value only."""
-    return score_rows(deduplicated(spark, base_dir, month), scorer)
+    return score_rows(deduplicated(spark, base_dir, month, [*SCORING_INPUTS, *extra]), scorer)

@@ -28,7 +28,8 @@ from ..operators import model as mdl
 from ..operators.enrich import Scorer, score_and_enrich
 from ..operators.joins import batch_sizes, large_keys
 from ..operators.thresholds import LARGE_BATCH_ROWS
-from ..schema import (BASELINE_THRESHOLD, DEFAULT_LABEL_THRESHOLD, MODEL_INPUTS, SNAPSHOT_COLUMNS)
+from ..schema import (BASELINE_THRESHOLD, CUSTOMER_ROW_COLUMNS, DEFAULT_LABEL_THRESHOLD, MODEL_INPUTS,
+                      SNAPSHOT_COLUMNS, SNAPSHOT_KEY_COLUMNS)
 from .. import storage
 from ..session import checkpoint_root, ensure_checkpoint_dir, materialize
 from ..sources.tables import table_path
@@ -53,10 +54,10 @@ LOGISTIC_MAX_ITER = 1200
 
 # --------------------------------------------------------------- inputs --
 
-def features_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def features_table(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
     """Current snapshot rows with the eight derived features (the fixed
     score's quantiles give the value flag its month's revenue p75)."""
-    return snap.scored(spark, base_dir)
+    return snap.scored(spark, base_dir, extra=[*CUSTOMER_ROW_COLUMNS, *extra])
 
 
 def labeled_split(features: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def labeled_split(features: DataFrame) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return labeled_split(snap.deduplicated(spark, base_dir)).select(
+    return labeled_split(snap.deduplicated(spark, base_dir, columns=["churn"])).select(
         "snapshot_id", "churn", "split")
 
 
@@ -212,6 +213,20 @@ def saved_trees(spark: SparkSession, base_dir: str) -> PipelineModel:
     return load_models(trained_model_dir(spark, base_dir))[1]
 
 
+def registry_dir(spark: SparkSession, base_dir: str) -> str:
+    """Where guarded retraining on ``base_dir`` records the promoted model."""
+    root = checkpoint_root(spark).removeprefix("file:")
+    return os.path.join(root, "model-registry", hashlib.sha1(base_dir.encode()).hexdigest()[:16])
+
+
+def active_model(spark: SparkSession, base_dir: str, registry: str | None = None) -> PipelineModel:
+    """The boosted trees that guarded retraining promoted last, else those
+    trained on all snapshots of ``base_dir``."""
+    promoted = storage.read_text(spark, os.path.join(registry or registry_dir(spark, base_dir), "active.json"))
+    path = json.loads(promoted)["path"] if promoted else trained_model_dir(spark, base_dir)
+    return load_models(path, spark)[1]
+
+
 # ------------------------------------------------------------- queries --
 
 def train_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +255,7 @@ def score_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _eval_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return snap.valued(spark, base_dir).where(
+    return snap.valued(spark, base_dir, extra=["churn"]).where(
         F.col("churn").isNotNull() & F.col("churn_probability").isNotNull())
 
 
@@ -315,7 +330,7 @@ def training_snapshots(spark: SparkSession, base_dir: str, target_dir: str | Non
     report rows and columns written (read back from storage)."""
     from ..session import scratch_path
     target = target_dir or scratch_path(spark, "training-snapshots")
-    features = features_table(spark, base_dir)
+    features = features_table(spark, base_dir, extra=["notes"])
     from ..schema import DERIVED_COLUMNS
     raw = features.select(*SNAPSHOT_COLUMNS)
     feats = features.select(*SNAPSHOT_COLUMNS, *DERIVED_COLUMNS)
@@ -362,7 +377,7 @@ def run_training(spark: SparkSession, base_dir: str, target_dir: str,
     spark.createDataFrame([(i + 1, n, round(v, 5)) for i, (n, v) in enumerate(ranked)],
                           "rank int, feature string, importance double") \
         .write.mode("overwrite").parquet(os.path.join(target_dir, "feature_importance"))
-    base_rows = features.select(*SNAPSHOT_COLUMNS)
+    base_rows = features.select(*dict.fromkeys([*SNAPSHOT_KEY_COLUMNS, *CUSTOMER_ROW_COLUMNS]))
     sizes = batch_sizes(base_rows, "snapshot_date")
     scored = score_and_enrich(base_rows, model_scorer(trees), "snapshot_date",
                               None if sizes is None else len(sizes), materialize=True,
@@ -385,26 +400,27 @@ def run_training(spark: SparkSession, base_dir: str, target_dir: str,
     return spark.createDataFrame([(a, int(counts[a])) for a in order], "artifact string, rows bigint"), facts
 
 
-def train_and_score(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+def train_and_score(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                    params: TreeParams = TreeParams()) -> DataFrame:
     from ..session import scratch_path
-    artifacts, _ = run_training(spark, base_dir, target_dir or scratch_path(spark, "training-run"))
+    artifacts, _ = run_training(spark, base_dir, target_dir or scratch_path(spark, "training-run"), params)
     return artifacts
 
 
 def retrain_guarded(spark: SparkSession, base_dir: str, as_of: str = "2026-03-01",
                     lookback_days: int = 90, guardrail: float = GUARDRAIL_AUC,
-                    registry_dir: str | None = None) -> DataFrame:
+                    registry: str | None = None, params: TreeParams = TreeParams()) -> DataFrame:
     """Retrain on the labeled rows of a lookback window and promote the new
-    model only if its hold-out ROC-AUC meets the guardrail."""
-    from ..session import scratch_path
+    model only if its hold-out ROC-AUC meets the guardrail. Scoring jobs use
+    the promoted model from then on."""
     as_of_date = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     start = as_of_date - dt.timedelta(days=lookback_days)
     features = features_table(spark, base_dir).where(
         (F.col("snapshot_date") > F.lit(start)) & (F.col("snapshot_date") <= F.lit(as_of_date))
         & F.col("churn").isNotNull())
-    registry = registry_dir or scratch_path(spark, "model-registry")
+    registry = registry or registry_dir(spark, base_dir)
     run_dir = os.path.join(registry, "runs", uuid.uuid4().hex[:12])
-    _, facts = run_training(spark, base_dir, run_dir, features=features,
+    _, facts = run_training(spark, base_dir, run_dir, params, features=features,
                             log_path=os.path.join(registry, "model_runs"))
     auc_raw = _unrounded_auc(facts["models_path"], spark.read.parquet(os.path.join(run_dir, "snapshots"))
                              .where(F.col("split") == "test"))

@@ -39,7 +39,7 @@ def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers grouped by the month of their first current snapshot; for
     each later month offset, how many still have a snapshot then and their
     share of the cohort."""
-    months = snap.deduplicated(spark, base_dir).select("customer_id", "snapshot_date")
+    months = snap.deduplicated(spark, base_dir, columns=[]).select("customer_id", "snapshot_date")
     per_customer = Window.partitionBy("customer_id")
     tagged = months.withColumn("cohort_month", F.min("snapshot_date").over(per_customer))
     tagged = tagged.withColumn(
@@ -56,8 +56,8 @@ def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 def retention_cohorts_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cohort table split by the acquisition channel recorded on each
     customer's first current snapshot (null channel is its own group)."""
-    months = snap.deduplicated(spark, base_dir).select("customer_id", "snapshot_date",
-                                                       "acquisition_channel")
+    months = snap.deduplicated(spark, base_dir, columns=["acquisition_channel"]).select(
+        "customer_id", "snapshot_date", "acquisition_channel")
     per_customer = Window.partitionBy("customer_id")
     first = F.min(F.struct("snapshot_date", "acquisition_channel")).over(per_customer)
     tagged = (months.withColumn("_first", first)

@@ -117,6 +117,14 @@ CATEGORICAL_MODEL_INPUTS = [
 ]
 MODEL_INPUTS = NUMERIC_MODEL_INPUTS + CATEGORICAL_MODEL_INPUTS
 
+# What derived features, the fixed score, value and all rules read.
+SCORING_INPUTS = [
+    "age", "contract_type", "tenure_months", "monthly_revenue", "number_of_products_used",
+    "number_of_logins_last_30_days", "average_session_duration", "feature_usage_score",
+    "support_tickets_last_90_days", "unresolved_tickets", "late_payments", "discount_used", "satisfaction_score",
+    "marketing_email_open_rate", "campaign_click_rate", "renewal_due_in_days",
+]
+
 # Derived and scored columns, in the order of the scored table.
 DERIVED_COLUMNS = [
     "engagement_score", "support_pressure_score", "payment_risk_score",

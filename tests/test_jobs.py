@@ -34,8 +34,8 @@ def test_quarantine_and_batch_scoring_job(spark, small_dir):
     target = _folder("uploads")
     quarantined = uploads.quarantine_rejects(spark, small_dir, target)
     assert quarantined.count() == uploads.upload_rejects(spark, small_dir).count()
-    summary = uploads.run_batch_scoring(spark, small_dir, target)
-    scored = spark.read.parquet(os.path.join(target, "scored"))
+    scored = uploads.run_batch_scoring(spark, small_dir, target)
+    summary = spark.read.parquet(os.path.join(target, "batch_summary"))
     assert summary.count() == scored.select("upload_id").distinct().count()
     assert spark.read.parquet(os.path.join(target, "scored_manifest")).count() == summary.count()
 

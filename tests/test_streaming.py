@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from retentia.plans import crm, portfolio, uploads
+from retentia.sources.uploads import read_upload_files, read_upload_lines
 from retentia.streaming import crm as crm_stream
 from retentia.streaming import snapshots as snap_stream
 from retentia.streaming import uploads as upload_stream
@@ -88,5 +89,6 @@ def test_streaming_batch_score_equals_batch_scoring(spark, sf_dir, work):
     got = _run_twice(spark, sf_dir, work, ["upload_lines", "upload_files"],
                      lambda base, root: upload_stream.run_batch_score_stream(spark, base, root,
                                                                              max_files_per_trigger=1))
-    expected = uploads.batch_score(spark, sf_dir, with_clusters=False).select(*upload_stream.OUTPUT_COLUMNS)
+    files, lines = read_upload_files(spark, sf_dir), read_upload_lines(spark, sf_dir)
+    expected = uploads.score_uploads(files, lines, with_clusters=False).select(*upload_stream.OUTPUT_COLUMNS)
     assert_same_rows(got.toPandas(), expected.toPandas(), ["upload_id", "line_no"])
