@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retentia.llm import chat, packing
+from retentia.llm import chat, packing, repeated_spans
 from retentia.llm.components import connected_components
 from retentia.llm.decontamination import decontaminate, find_benchmark_text
 from retentia.llm.html_text import extract_main_text
@@ -141,6 +141,28 @@ def test_repeats_equal_a_search_for_every_string(docs, texts, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_crowded_places_are_reduced_before_they_meet(spark):
+    passage, line = prose(77, 60), "-=" * 900 + "-" * 3000
+    texts = {i: f"{prose(i, 20)} {passage} {prose(1000 + i, 20)}{line if i % 3 else ''}{'=' * i}" for i in range(200)}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4).cache()
+    seen: set[bytes] = set()
+    got = {r.doc_id: r for r in remove_repeats(table, crowded=100).collect()}
+    for i, text in texts.items():
+        data = text.encode()
+        strings = [data[k:k + 50] for k in range(len(data) - 49)]
+        covered = np.zeros(len(data), bool)
+        for k in (k for k, s in enumerate(strings) if s in seen):
+            covered[k:k + 50] = True
+        seen.update(strings)
+        assert bytes(got[i].kept) == bytes(np.frombuffer(data, np.uint8)[~covered])
+        assert got[i].n_spans == (np.diff(covered.astype(int), prepend=0) == 1).sum()
+    # About 400,000 places have the anchor of the ruled line.
+    shared = repeated_spans._shared_anchors(table, 8, 100)
+    busy = np.sort(np.array(shared.where("doc_id is null").first().anchors, np.int32).view(np.uint32))
+    dealt = repeated_spans._dealt_texts(table.join(shared, "doc_id"), busy, 8)
+    assert dealt.groupBy("bucket").agg(F.sum(F.size("doc")).alias("n")).agg(F.max("n")).first()[0] < 10_000
+
+
 def test_packing_is_gapless_and_whole(docs, texts, nothing):
     encoder = WordEncoder(tokenizer_json())
     rows = packing.pack_documents(docs, capacity=64).collect()
