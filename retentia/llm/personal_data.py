@@ -13,6 +13,8 @@ the same run would match or fail alike."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,10 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = tuple(FORMATS)
-#: A token with a digit or an at sign may be an identifier.
-TOKEN = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9@]*+[0-9@][^ \t\n\x0B\f\r]*+"
+#: A token with a digit or an at sign may be an identifier, together with the groups of digits before it.
+TOKEN = (r"(?<![^ \t\n\x0B\f\r])(?:[().-]*+[0-9][0-9().-]*+[ \t]++(?:[().-]++[ \t]++)?+"
+         r"(?=[().-]*+[0-9]{2}[0-9().-]*+(?![\p{L}@])))*+"
+         r"[^ \t\n\x0B\f\r0-9@]*+[0-9@][^ \t\n\x0B\f\r]*+")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 ROUNDS = 3
@@ -56,7 +60,7 @@ def _valid(kind: str, found: Column) -> Column:
         "ip": found.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
         "card": F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False),
         "phone": F.length(digits).between(10, 15),
-        "other": F.length(digits) >= LEAST_DIGITS,
+        "other": (F.length(digits) >= LEAST_DIGITS) | found.rlike(r"@[\p{L}0-9]|[\p{L}0-9]@"),
     }[kind]
 
 
@@ -79,6 +83,22 @@ def _spans(text: str, kind: str, pattern: str) -> Column:
     return F.aggregate(parts, start, add)["spans"]
 
 
+def _replaced(spans: str, by: Callable[[Column, Column], Column], whole: bool = False) -> Column:
+    """``text`` with something else in place of each span, given the span and where
+    its replaced part begins. With ``whole``, overlapping spans are replaced as one."""
+    def replace(done: Column, s: Column) -> Column:
+        inside = s["start"] < done["at"] if whole else s["end"] <= done["at"]
+        start = F.greatest(done["at"], s["start"])
+        piece = F.concat(F.substring("text", (done["at"] + 1).cast("int"), (start - done["at"]).cast("int")),
+                         by(s, start))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
+                        F.when(inside, done["parts"]).otherwise(F.concat(done["parts"], F.array(piece))).alias("parts"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(spans, start, replace, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
+
+
 def find_formats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` (spans by fixed format, ordered by start, then
     kind) and ``others`` (further tokens that may be identifiers).
@@ -88,10 +108,14 @@ def find_formats(docs: DataFrame) -> DataFrame:
     searched = docs.select("doc_id", F.when(F.col("text").rlike("[0-9@]"), F.col("text")).alias("text"))
     needs = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+")),
              "ip": F.col("text").rlike(r"[0-9]\.[0-9]"), "card": F.lit(True)}
-    found = searched.select("doc_id", *[
+    found = searched.select("doc_id", "text", *[
         F.coalesce(F.when(needs[kind], _spans("text", kind, pattern)), empty).alias(kind)
-        for kind, pattern in FORMATS.items()], F.coalesce(_spans("text", "other", TOKEN), empty).alias("others"))
-    known = found.select("doc_id", _ordered(F.concat(*KINDS)).alias("base"), "others")
+        for kind, pattern in FORMATS.items()])
+    based = found.select("doc_id", "text", _ordered(F.concat(*KINDS)).alias("base"))
+    # Groups of digits are not joined across a span that is already known.
+    rest = based.withColumn("text", F.when(F.size("base") > 0, _replaced(
+        "base", lambda s, start: F.repeat(F.lit("x"), (s["end"] - start).cast("int")))).otherwise(F.col("text")))
+    known = rest.select("doc_id", "base", F.coalesce(_spans("text", "other", TOKEN), empty).alias("others"))
     return known.select("doc_id", "base", F.filter("others", lambda o: ~F.exists(
         "base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))).alias("others"))
 
@@ -155,16 +179,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("__spans")
     ).dropDuplicates(["__doc_id"]), "personal-data")
 
-    def replace(done: Column, s: Column) -> Column:
-        inside = s["start"] < done["at"]
-        piece = F.concat(F.substring("text", (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-                         F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(inside, done["parts"]).otherwise(F.concat(done["parts"], F.array(piece))).alias("parts"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate("__spans", start, replace, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
+    masked = _replaced("__spans", lambda s, start: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")), whole=True)
     return docs.join(spans, docs["doc_id"] == spans["__doc_id"], "left").withColumn(
         "text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 

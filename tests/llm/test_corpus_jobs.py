@@ -126,6 +126,16 @@ def test_personal_data_by_format_and_by_context(spark, docs, nothing):
     assert mask_personal_data(docs).columns == docs.columns and mask_personal_data(nothing).count() == 0
 
 
+def test_context_reveals_grouped_numbers_and_short_addresses(spark):
+    rows = [(k, f"you can call me on +1 202 555 01{k}0 or write to mail me at u{k}@example.org today") for k in range(10, 22)]
+    hidden = {30: "(0202) 555 0199", 31: "0202 - 555 01 99", 32: "0202.555 0199"}
+    rows += [(k, f"you can call me on {number} today") for k, number in hidden.items()]
+    rows += [(40, "write to mail me at anna@intranet today"), (41, "seen 10.0.0.1 0202 555 0199 today")]
+    got = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[k] for k in hidden} == {"you can call me on <PHONE> today"}
+    assert got[40] == "write to mail me at <EMAIL> today" and got[41] == "seen <IP> 0202 555 0199 today"
+
+
 def test_repeats_equal_a_search_for_every_string(docs, texts, nothing):
     got = {r.doc_id: r for r in remove_repeats(docs).collect()}
     seen: set[bytes] = set()
