@@ -64,6 +64,16 @@ def _valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), "[ \\t\\n\\x0B\\f\\r]++")
+
+
+def _context(before: Column) -> Column:
+    """The end of the text before a span: 60 characters, or all if these do not hold two whole words."""
+    end = F.right(before, F.lit(60))
+    return F.when(F.size(_words(end)) > 2, end).otherwise(before)
+
+
 def _spans(text: str, kind: str, pattern: str) -> Column:
     """All valid matches, with their places in code points and the text before."""
     between = F.split(text, pattern, -1)
@@ -71,15 +81,16 @@ def _spans(text: str, kind: str, pattern: str) -> Column:
                        lambda found, before: F.struct(found.alias("found"), before.alias("before")))
 
     def add(done: Column, part: Column) -> Column:
+        before = _context(F.concat(done["before"], part["before"]))
         start = done["at"] + F.length(part["before"])
         end = start + F.length(part["found"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                        part["found"].alias("value"), F.right(part["before"], F.lit(60)).alias("before"))
+                        part["found"].alias("value"), before.alias("before"))
         valid = F.coalesce(_valid(kind, part["found"]), F.lit(False))
-        return F.struct(end.alias("at"), F.when(valid, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(before, part["found"]).alias("before"), F.when(
+            valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), F.array().cast(SPANS).alias("spans"))
     return F.aggregate(parts, start, add)["spans"]
 
 
@@ -129,8 +140,8 @@ def _ordered(spans: Column) -> Column:
 
 def _pattern(before: Column) -> Column:
     """The last two words before a span, in lower case; null without two."""
-    words = F.split(F.btrim(F.lower(before), F.lit(" \t\n\x0b\x0c\r")), "[ \\t\\n\\x0B\\f\\r]++")
-    return F.when(F.size(words) > 2, F.array_join(F.slice(words, -2, 2), " "))
+    words = _words(F.lower(before))
+    return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
 def discover_identifiers(found: DataFrame) -> DataFrame:

@@ -136,6 +136,18 @@ def test_context_reveals_grouped_numbers_and_short_addresses(spark):
     assert got[40] == "write to mail me at <EMAIL> today" and got[41] == "seen <IP> 0202 555 0199 today"
 
 
+def test_two_words_are_context_enough(spark):
+    rows = [(k, f"Phone number: +1 202 555 01{k}0") for k in range(10, 18)]
+    long = "w" * 70
+    rows += [(k, f"{long} reach +1 202 555 02{k}0") for k in range(10, 18)]
+    hidden = {30: "Phone number: 0202-5550199", 31: "room 12, phone number: 0202-5550198",
+              32: f"a@b.de {long} reach 0202-5550197", 33: "number: 0202-5550196"}
+    table = spark.createDataFrame([*rows, *hidden.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in mask_personal_data(table).collect()}
+    assert [got[k] for k in hidden] == ["Phone number: <PHONE>", "room 12, phone number: <PHONE>",
+                                        f"<EMAIL> {long} reach <PHONE>", hidden[33]]
+
+
 def test_repeats_equal_a_search_for_every_string(docs, texts, nothing):
     got = {r.doc_id: r for r in remove_repeats(docs).collect()}
     seen: set[bytes] = set()
