@@ -2,7 +2,7 @@
 
 Each page scores its containers by the running text they hold. Pages of a host
 vote on generalised paths (tags and classes, numbers left out), and the text is
-taken from the container on the winning path. A page that lacks it, or has no
+taken from the article around the container on the winning path. A page that lacks it, or has no
 host, uses its own best container."""
 
 from __future__ import annotations
@@ -113,14 +113,28 @@ class Page:
         total = sum(score.values())
         return {path: round(1000 * s / total) for path, s in score.items()} if total else {}
 
+    def _article(self, container: int) -> int:
+        """The outermost container around this one that suggests an article, or itself."""
+        found, at = container, self.parents[container]
+        while at > 0:
+            if self.likely[at] and not re.search(r">body[^>]*$", self.paths[at]):
+                found = at
+            at = self.parents[at]
+        return found
+
     def text(self, path: str | None) -> str:
-        """The text inside all containers on ``path``, or else the best of the page's own."""
+        """The text of the articles around all containers on ``path``, or else the best of the page's own.
+
+        A body of text often has a container of its own beside the title and the lead."""
         if path not in self.paths:
             own = self.scores()
             path = max(own, key=lambda p: (own[p], p)) if own else ""
         inside = [False] * len(self.paths)
         for k, at in enumerate(self.paths):
-            inside[k] = at == path or k > 0 and inside[self.parents[k]]
+            if at == path:
+                inside[self._article(k)] = True
+        for k in range(1, len(self.paths)):
+            inside[k] = inside[k] or inside[self.parents[k]]
         return " ".join("".join(t for t, k in self.texts if k < 0 or inside[k]).split())
 
 

@@ -236,6 +236,14 @@ def test_main_text_by_host(spark):
     assert got[8] == "T&C word 1 < 2" and got[9] == "T&C word 1 < 2 x" and got[10] == got[11] == ""
 
 
+def test_title_and_lead_beside_a_nested_body_stay(spark):
+    page = ("<body class='single-post'><p>Site</p><article><nav>menu</nav><h1>Title {0}</h1><p>Lead</p>"
+            "<div class='entry-content'><p>{1}</p></div><div class='share'>Share</div></article><p>Imprint</p></body>")
+    rows = [(k, "https://h.example/1", page.format(k, "long text " * 30)) for k in range(3)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Title {k} Lead" + " long text" * 30 for k in range(3)}
+
+
 def test_quality_model_on_held_out_documents(spark, nothing):
     rows = [(k, prose(k, 60) if k % 3 else prose(k, 60).replace(" ", "### "), int(k % 3 > 0)) for k in range(300)]
     table = spark.createDataFrame([*rows, (300, None, None), (301, "", None)], "doc_id long, text string, quality int")
