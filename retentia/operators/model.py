@@ -87,20 +87,31 @@ def numeric_value(column: str):
 
 
 def medians(train: DataFrame, columns=NUMERIC_MODEL_INPUTS) -> list[tuple[int, str, float | None]]:
-    """Exact median of each input over non-null values. A train split above
-    the large-batch size uses the bracketed method, so no single task holds
-    every distinct value of a column."""
-    from .thresholds import LARGE_BATCH_ROWS, exact_quantiles
-    n = train.count()
-    if n <= LARGE_BATCH_ROWS:
-        row = train.agg(*[F.percentile(numeric_value(c), 0.5).alias(c) for c in columns]).first()
-        return [(i, c, row[c]) for i, c in enumerate(columns)]
-    values = train.select(F.lit(0).alias("_all"), *[numeric_value(c).alias(c) for c in columns])
-    out = []
-    for i, c in enumerate(columns):
-        q = exact_quantiles(values.select("_all", c), "_all", c, [0.5], large_batches=[0]).first()
-        out.append((i, c, q["_q"][0] if q is not None else None))
-    return out
+    """Exact median of each input over non-null values.
+
+    Equal values are counted first and dealt into ranges. The counts of the
+    ranges tell which of them hold the middle ranks, and only these are
+    searched, by running counts."""
+    from ..session import materialize
+    values = F.array(*[F.struct(F.lit(i).alias("i"), numeric_value(c).alias("value")) for i, c in enumerate(columns)])
+    counts = train.select(F.inline(values)).where("value IS NOT NULL").groupBy("i", "value").count()
+    counts = materialize(counts.repartitionByRange("i", "value").withColumn("range", F.spark_partition_id()))
+    sizes: dict[int, list[tuple[int, int]]] = {}
+    for r in counts.groupBy("i", "range").agg(F.sum("count").alias("n")).orderBy("i", "range").collect():
+        sizes.setdefault(r["i"], []).append((r["range"], r["n"]))
+    wanted = []
+    for i, ranges in sizes.items():
+        n, below = sum(size for _, size in ranges), 0
+        for number, size in ranges:
+            wanted += [(i, number, rank - below) for rank in ((n - 1) // 2, n // 2) if below <= rank < below + size]
+            below += size
+    ranks = train.sparkSession.createDataFrame(wanted, "i int, range int, rank long")
+    upto = F.sum("count").over(Window.partitionBy("i", "range").orderBy("value"))
+    searched = counts.join(F.broadcast(ranks.select("i", "range").distinct()), ["i", "range"]).withColumn("upto", upto)
+    middle = searched.join(F.broadcast(ranks), ["i", "range"]).where("rank < upto AND rank >= upto - count")
+    found = {r["i"]: r["median"] for r in middle.groupBy("i").agg(
+        (F.min("value") * 0.5 + F.max("value") * 0.5).alias("median")).collect()}
+    return [(i, c, found.get(i)) for i, c in enumerate(columns)]
 
 
 def modes(train: DataFrame, columns=CATEGORICAL_MODEL_INPUTS) -> list[tuple[int, str, str | None, int | None]]:

@@ -12,7 +12,7 @@ bounded rank error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD_COLUMNS = ["revenue_p50", "revenue_p75", "clv_p70", "clv_p90"]
@@ -41,15 +41,23 @@ def exact_quantiles(df: DataFrame, batch_col: str, column: str, probs: list[floa
     return out
 
 
+def _at_rank(counted: str, rank: Column) -> Column:
+    """The value at a 0-based rank of a sorted array of values with counts."""
+    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("value"))
+    return F.aggregate(counted, start, lambda done, v: F.when(done["seen"] > rank, done).otherwise(
+        F.struct((done["seen"] + v["_c"]).alias("seen"), v["_x"].alias("value"))))["value"]
+
+
 def bracketed_quantiles(df: DataFrame, batch_col: str, column: str, probs: list[float],
                         accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Exact quantiles in two passes with bounded memory per batch.
 
     Pass 1 sketches each batch (Greenwald-Khanna, rank error n/accuracy) to
     get values that bracket every needed order statistic with a margin of
-    two rank errors. Pass 2 counts the values below each bracket and
-    collects the values inside it (about 4n/accuracy per quantile); the
-    order statistics are then read from the sorted bracket."""
+    two rank errors. Pass 2 counts equal values, adds up those below each
+    bracket and collects the distinct values inside it with their counts (at
+    most about 4n/accuracy per quantile, however many rows are tied); the
+    order statistics are then read from the running counts."""
     eps = 2.0 / accuracy
     x = F.col(column)
     vals = df.where(x.isNotNull()).select(batch_col, x.cast("double").alias("_x"))
@@ -61,23 +69,23 @@ def bracketed_quantiles(df: DataFrame, batch_col: str, column: str, probs: list[
     k = len(probs)
     bounds = sketch.select(batch_col, "_n", *[F.col("_b")[i].alias(f"_lo{i}") for i in range(k)],
                            *[F.col("_b")[k + i].alias(f"_hi{i}") for i in range(k)])
-    joined = vals.join(F.broadcast(bounds), batch_col)
+    counts = vals.groupBy(batch_col, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    joined = counts.join(F.broadcast(bounds), batch_col)
     aggs = [F.first("_n").alias("_n")]
     for i in range(k):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs.append(F.count_if(F.col("_x") < lo).alias(f"_below{i}"))
+        aggs.append(F.sum(F.when(F.col("_x") < lo, F.col("_c")).otherwise(0)).alias(f"_below{i}"))
         aggs.append(F.sort_array(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi),
-                                                       F.col("_x")))).alias(f"_in{i}"))
+                                                       F.struct("_x", "_c")))).alias(f"_in{i}"))
     counted = joined.groupBy(batch_col).agg(*aggs)
     values = []
     for i, q in enumerate(probs):
         h = F.lit(q) * (F.col("_n") - 1)
         lower = F.floor(h).cast("long") - F.col(f"_below{i}")
         upper = F.ceil(h).cast("long") - F.col(f"_below{i}")
-        size = F.size(F.col(f"_in{i}"))
+        size = F.aggregate(f"_in{i}", F.lit(0).cast("long"), lambda total, v: total + v["_c"])
         inside = (lower >= 0) & (upper < size)
-        v_lo = F.element_at(F.col(f"_in{i}"), F.greatest(lower + 1, F.lit(1)).cast("int"))
-        v_hi = F.element_at(F.col(f"_in{i}"), F.greatest(upper + 1, F.lit(1)).cast("int"))
+        v_lo, v_hi = _at_rank(f"_in{i}", lower), _at_rank(f"_in{i}", upper)
         exact = v_lo + (h - F.floor(h)) * (v_hi - v_lo)
         # The sketch's rank guarantee keeps both order statistics inside the
         # bracket; if it ever did not, fail rather than return a wrong value.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from retentia.functions.features import support_pressure_score
 from retentia.functions.numeric import avg_rounded, sum_rounded
-from retentia.operators.model import exact_auc
+from retentia.operators.model import exact_auc, medians
+from retentia.operators.thresholds import bracketed_quantiles
 from retentia.plans import snapshots as snap
 from retentia.plans.publish import read_csv_like, write_csv
 from retentia.plans.serving import search_customers
@@ -27,6 +30,20 @@ def test_auc_of_a_million_distinct_scores(spark):
         assert np.isclose(exact_auc(rows.repartition(parts), "p").first()[0], expected, atol=1e-12)
 
 
+def test_tied_values_are_counted_not_collected(spark):
+    rows = spark.range(200_001).select(
+        F.lit(0).alias("b"), (F.col("id") % 3 == 0).alias("flag"), (F.col("id") % 2).alias("half"),
+        F.when(F.col("id") % 5 > 0, F.rand(3)).alias("free"), F.when(F.col("id") < 2, F.col("id")).alias("two"),
+        F.lit(None).cast("int").alias("none")).cache()
+    names = ["flag", "half", "free", "two", "none"]
+    exact = rows.agg(*[F.percentile(F.col(c).cast("double"), 0.5) for c in names]).first()
+    assert [m for _, _, m in medians(rows, names)] == list(exact)
+    tied = bracketed_quantiles(rows, "b", "half", [0.5, 0.75])
+    assert tied.first()["_q"] == [0.0, 1.0]
+    plan = tied._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[b#\d+, [^\]]*_x#", plan)
+
+
 def test_long_and_odd_csv_cells(spark):
     long = "x" * 100_000
     rows = [(f'a,"{long}",b', ["a", long, "b"]), ('"a""b",c', ['a"b', "c"]), (",", ["", ""]), ('"open,end', ["open,end"])]
