@@ -32,8 +32,8 @@ def _pieces(definition: str, capacity: int) -> Column:
         encoder, end = WordEncoder(shared.value), np.uint32(END_ID).tobytes()
         for texts in batches:
             lengths, sums, offsets = [], [], [0]
-            for text in texts.to_pylist():
-                ids = encoder.encode(text or "") + end
+            for text in texts:  # one at a time: a batch may hold many long texts
+                ids = encoder.encode(text.as_py() or "") + end
                 for start in range(0, len(ids), 4 * capacity):
                     part = ids[start:start + 4 * capacity]
                     lengths.append(len(part) // 4)

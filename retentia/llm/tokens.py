@@ -14,8 +14,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words remembered per task; when full, the memory starts anew.
-REMEMBERED = 1_000_000
+#: Bytes that a task spends on remembered words; when they are used up, the memory starts anew.
+REMEMBERED = 48_000_000
+#: What a remembered word takes beside its letters and ids.
+WORD_BYTES = 170
 
 # The tokenizer's rule for words, white space apart, for the signs of regular texts.
 _LETTERS, _DIGITS = "a-zªµºß-öø-ÿĀ-ɏЀ-ҁҊ-ӿ", "0-9²³¹¼½¾"
@@ -47,6 +49,7 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -57,13 +60,14 @@ class WordEncoder:
             start = 0
             for word, end in zip(some, (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), strict=True):
                 self.known[word] = ids[start:end].tobytes()
+                self.size += WORD_BYTES + len(word) + 4 * (end - start)
                 start = end
 
     def encode(self, text: str) -> bytes:
         if not _REGULAR.fullmatch(text):
             return self._ids(text).tobytes()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
         words = _WORD.findall(text.lower())
         try:
             return b"".join(map(self.known.__getitem__, words))
