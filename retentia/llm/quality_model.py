@@ -7,7 +7,7 @@ dot product between its n-gram counts and the weights."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import read_corpus
+from .tables import read_corpus, written
 
 #: Letters (any non-ASCII byte counts as one), digits and runs of other signs are words.
 WORD = re.compile(rb"[A-Za-z\x80-\xff]+|[0-9]+|[^\sA-Za-z0-9\x80-\xff]+")
@@ -41,31 +41,55 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     return (grams ^ grams >> np.uint32(15)) & np.uint32(BUCKETS - 1)
 
 
-def train_ftrl(examples: Iterable[tuple[bytes, int]]) -> np.ndarray:
-    """Weights per bucket, the bias last; all zero without examples."""
-    z, n, w = (np.zeros(BUCKETS + 1) for _ in range(3))
-    rows = []
-    for text, label in examples:
-        buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
-        at = np.append(buckets, BUCKETS).astype(np.int32)
-        rows.append((at, np.append(counts * (SCALE / max(1, counts.sum())), 1.0).astype(np.float32), label))
-    for _ in range(EPOCHS):
-        for at, x, label in rows:
-            p = 1 / (1 + np.exp(-np.clip(w[at] @ x, -35, 35)))
-            g = (p - label) * x
-            root = np.sqrt(n[at])
-            n[at] += g * g
-            grown = np.sqrt(n[at])
-            z[at] += g - (grown - root) / ALPHA * w[at]
-            w[at] = np.where(np.abs(z[at]) <= L1, 0.0,
-                             -(z[at] - np.sign(z[at]) * L1) / ((BETA + grown) / ALPHA + L2))
-    return w.astype(np.float32)
+def _features(texts: pa.Array) -> pa.Array:
+    """Buckets of each text with their weighted counts; the last bucket is the bias."""
+    buckets, values, ends = [], [], [0]
+    for text in texts.cast(pa.binary()):
+        own, counts = np.unique(ngram_buckets(text.as_py() or b""), return_counts=True)
+        buckets.append(np.append(own, BUCKETS).astype(np.int32))
+        values.append(np.append(counts * (SCALE / max(1, counts.sum())), 1.0).astype(np.float32))
+        ends.append(ends[-1] + len(own) + 1)
+    ends = pa.array(ends, pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, kind), *parts])))
+         for kind, parts in ((np.int32, buckets), (np.float32, values))], names=["buckets", "values"])
+
+
+FEATURES = T.StructType().add("buckets", T.ArrayType(T.IntegerType())).add("values", T.ArrayType(T.FloatType()))
+
+
+class Learner:
+    """Follow-the-regularised-leader updates, one example at a time."""
+
+    def __init__(self, state: bytes | None = None):
+        self.z, self.n = np.frombuffer(state).reshape(2, -1).copy() if state else np.zeros((2, BUCKETS + 1))
 
+    def state(self) -> bytes:
+        return self.z.tobytes() + self.n.tobytes()
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    examples = ((text.as_buffer().to_pybytes() if text.is_valid else b"", label.as_py()) for batch in batches
-                for text, label in zip(batch["text"].cast(pa.binary()), batch["label"]))
-    yield pa.RecordBatch.from_pydict({"weights": [train_ftrl(examples).tobytes()]})
+    def weights(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        z = self.z[at]
+        return np.where(np.abs(z) <= L1, 0.0, -(z - np.sign(z) * L1) / ((BETA + np.sqrt(self.n[at])) / ALPHA + L2))
+
+    def learn(self, at: np.ndarray, x: np.ndarray, label: int) -> None:
+        w, root = self.weights(at), np.sqrt(self.n[at])
+        p = 1 / (1 + np.exp(-np.clip(w @ x, -35, 35)))
+        g = (p - label) * x
+        self.n[at] += g * g
+        self.z[at] += g - (np.sqrt(self.n[at]) - root) / ALPHA * w
+
+
+def _epoch(examples: DataFrame, state: bytes | None) -> bytes | None:
+    """Learn from all examples once, in order, in one task that keeps none of them."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(state)
+        for batch in batches:
+            for buckets, values, label in zip(*batch.columns):
+                learner.learn(buckets.values.to_numpy(), values.values.to_numpy(), label.as_py())
+        yield pa.RecordBatch.from_pydict({"state": [learner.state()]})
+
+    learned = examples.coalesce(1).mapInArrow(learn, T.StructType().add("state", T.BinaryType())).first()
+    return bytes(learned.state) if learned else state
 
 
 def held_out(doc_id: Column) -> Column:
@@ -77,15 +101,20 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """Learn from at most ``sample_rows`` labelled documents outside the
     held-out third, chosen by a hash of their id.
 
-    Labels other than 0 and 1 are ignored. One task learns from the sample,
-    whose size does not depend on the corpus."""
+    Labels other than 0 and 1 are ignored. Texts are hashed where they lie;
+    one task then learns from their sparse counts, whose number does not
+    depend on the corpus."""
     sample = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("quality").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    model = (rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label")
-             .mapInArrow(_train, T.StructType().add("weights", T.BinaryType())).first())
-    return np.frombuffer(model.weights, np.float32) if model else np.zeros(BUCKETS + 1, np.float32)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        "doc_id", "label", F.arrow_udf(_features, FEATURES)("text").alias("found"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.hash("found")]
+    examples = written(rows.repartition(1).sortWithinPartitions(*order).select("found.*", "label"), "examples")
+    state = None
+    for _ in range(EPOCHS):
+        state = _epoch(examples, state)
+    return Learner(state).weights().astype(np.float32)
 
 
 def quality_score(weights: np.ndarray) -> Column:
@@ -96,8 +125,8 @@ def quality_score(weights: np.ndarray) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         w = shared.value
         logits = np.full(len(texts), w[-1], np.float64)
-        for i, text in enumerate(texts.cast(pa.binary()).to_pylist()):
-            if text and len(at := ngram_buckets(text)):
+        for i, text in enumerate(texts.cast(pa.binary())):
+            if len(at := ngram_buckets(text.as_py() or b"")):
                 logits[i] += SCALE * w[at].mean(dtype=np.float64)
         return pa.array(1 / (1 + np.exp(-np.clip(logits, -35, 35))))
 
