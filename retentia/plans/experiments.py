@@ -17,6 +17,8 @@ from ..functions.numeric import round_even
 from ..sources.tables import read_table
 
 ARMS = ("control", "treatment")
+#: From this z-score on, an uplift counts as proven.
+Z_CUTOFF = 1.96
 
 
 def _arm() -> Column:
@@ -48,15 +50,21 @@ def counted_assignments(assignments: DataFrame) -> DataFrame:
                          chosen["action_cost"].alias("action_cost"))
 
 
-def ab_results(counted: DataFrame) -> DataFrame:
-    """Uplift, incremental revenue, z-score and decision per experiment."""
-    per = counted.groupBy("experiment_id").agg(
+def arm_figures(counted: DataFrame) -> DataFrame:
+    """Per experiment, customers (nc, nt) and retention rates (rc, rt) of the
+    control and treatment arms, mean lifetime value and treatment cost."""
+    return counted.groupBy("experiment_id").agg(
         F.count_if(F.col("arm") == "control").alias("nc"),
         F.count_if(F.col("arm") == "treatment").alias("nt"),
         F.avg(F.when(F.col("arm") == "control", F.col("retained"))).alias("rc"),
         F.avg(F.when(F.col("arm") == "treatment", F.col("retained"))).alias("rt"),
         F.avg("clv").alias("clv_avg"),
         F.avg(F.when(F.col("arm") == "treatment", F.col("action_cost"))).alias("cost"))
+
+
+def ab_results(counted: DataFrame) -> DataFrame:
+    """Uplift, incremental revenue, z-score and decision per experiment."""
+    per = arm_figures(counted)
     nc, nt, rc, rt = F.col("nc"), F.col("nt"), F.col("rc"), F.col("rt")
     uplift = rt - rc
     retained = uplift * nt
@@ -74,7 +82,7 @@ def ab_results(counted: DataFrame) -> DataFrame:
         round_even(retained, 1).alias("incremental_customers_retained"),
         round_even(revenue, 2).alias("incremental_revenue"),
         round_even(z, 3).alias("z_score"),
-        F.when((uplift > 0) & (z >= 1.96), F.lit("ship treatment"))
+        F.when((uplift > 0) & (z >= Z_CUTOFF), F.lit("ship treatment"))
          .otherwise(F.lit("continue test")).alias("decision"))
 
 
@@ -82,6 +90,36 @@ def ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return ab_results(counted_assignments(read_table(spark, base_dir, "experiment_assignments")))
 
 
+def customers_needed(experiments: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per running experiment, how many more customers each arm needs until the
+    uplift seen so far would count as proven (z at least 1.96).
+
+    Null where an arm is empty or the treatment does no better."""
+    figures = arm_figures(counted_assignments(assignments)).select("experiment_id", "nc", "nt", "rc", "rt")
+    running = experiments.where(F.col("status") == "running").select("experiment_id")
+    uplift, mean = F.col("rt") - F.col("rc"), (F.col("rc") + F.col("rt")) / 2
+
+    def proven(n: Column) -> Column:
+        return uplift / F.sqrt(mean * (1 - mean) * 2 / n) >= Z_CUTOFF
+
+    # The formula solved for n may be one off through rounding, so its neighbours are tried too.
+    near = F.ceil(2 * mean * (1 - mean) * (Z_CUTOFF / uplift) ** 2)
+    tried = F.filter(F.transform(F.array(near - 1, near, near + 1), lambda n: F.greatest(n, F.lit(1))), proven)
+    needed = F.when(uplift > 0, F.array_min(tried)).cast("long")
+    known = running.join(figures, "experiment_id", "left").withColumn("needed", needed)
+    return known.select(
+        "experiment_id", F.coalesce("nc", F.lit(0)).alias("control_customers"),
+        F.coalesce("nt", F.lit(0)).alias("treatment_customers"), round_even(uplift, 4).alias("absolute_uplift"),
+        F.col("needed").alias("required_per_arm"),
+        *[F.when(F.col("needed").isNotNull(), F.greatest(F.col("needed") - F.col(n), F.lit(0))).alias(name)
+          for n, name in (("nc", "control_needed"), ("nt", "treatment_needed"))])
+
+
+def experiment_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers_needed(read_table(spark, base_dir, "experiments"),
+                            read_table(spark, base_dir, "experiment_assignments"))
+
+
 def experiment_report(experiments: DataFrame, results: DataFrame) -> DataFrame:
     return (experiments.join(results, "experiment_id", "left")
             .select("experiment_id", "name", "action", "status", "absolute_uplift",
@@ -205,6 +243,19 @@ SELECT e.experiment_id, e.name, e.action, e.status, r.absolute_uplift, r.increme
        coalesce(r.decision, 'continue test') AS decision
 FROM experiments e LEFT JOIN results r USING (experiment_id)"""
 
+EXPERIMENT_POWER_SQL = AB_TEST_CTE + f""",
+n AS (
+  SELECT *, CASE WHEN rt > rc THEN (
+    SELECT min(n) FROM range(1, 2000000) AS t(n)
+    WHERE (rt - rc) / sqrt((rc + rt) / 2 * (1 - (rc + rt) / 2) * 2 / n) >= 1.96) END AS needed
+  FROM per WHERE experiment_id IN (SELECT experiment_id FROM experiments WHERE status = 'running')
+)
+SELECT experiment_id, coalesce(nc, 0) AS control_customers, coalesce(nt, 0) AS treatment_customers,
+       {_r('rt - rc', 4)} AS absolute_uplift, needed AS required_per_arm,
+       CASE WHEN needed IS NOT NULL THEN greatest(needed - nc, 0) END AS control_needed,
+       CASE WHEN needed IS NOT NULL THEN greatest(needed - nt, 0) END AS treatment_needed
+FROM experiments LEFT JOIN n USING (experiment_id) WHERE status = 'running'"""
+
 EXPERIMENT_INTEGRITY_SQL = f"""
 WITH delivered AS (SELECT experiment_id, count(*) AS rows FROM experiment_assignments GROUP BY ALL),
 d AS (SELECT DISTINCT * FROM experiment_assignments),
