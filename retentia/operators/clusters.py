@@ -1,201 +1,187 @@
-"""k-means segmentation per batch (month or upload): k = 7 on eight
-standardized value, usage, satisfaction and risk columns, best of 10 seeded
-starts.
-
-Only cluster centers move between stages; every row is assigned natively to
-its nearest center through a broadcast table of centers (batches x 7 x 8
-numbers), so the scored table itself is never shuffled for clustering.
-
-- Batches up to ``LOCAL_BATCH_ROWS`` rows (a proven bound, checked from the
-  batch counts) are clustered in one pandas task each: k-means++ seeding and
-  Lloyd iterations to convergence for every start, keeping the lowest cost.
-- Larger batches are seeded the same way on a bounded hash sample, then
-  refined by distributed Lloyd iterations: assign natively, average per
-  (batch, cluster) with a partial aggregate, repeat until the centers stop
-  moving.
-"""
+"""k-means segmentation per batch (a month or an upload): seven clusters on
+eight standardized value, usage, satisfaction and risk columns.
+
+Ten seeded starts of every batch run side by side, one pass over the rows per
+step, however large or small a batch is. A start ends when no row changes its
+cluster; the start with the lowest cost counts. Tasks return sums per batch,
+start and cluster, never rows. In the end every row is labelled by an
+expression that compares it with its batch's seven centers."""
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pyspark import cloudpickle
 
-from .joins import BROADCAST_ROW_BOUND, join_per_batch
-
-# The per-batch fit runs on executors; ship this module's code with the task
-# instead of requiring the package to be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ..session import materialize as stored
+from .joins import join_per_batch
 
 CLUSTER_INPUTS = ["monthly_revenue", "tenure_months", "number_of_products_used", "engagement_score",
                   "satisfaction_score", "churn_probability", "estimated_clv", "support_pressure_score"]
 K = 7
 STARTS = 10
 SEED = 42
-LOCAL_BATCH_ROWS = 200_000
-SAMPLE_ROWS = 50_000
-MAX_ITER = 300
-
-
-# ----------------------------------------------------------- numpy core --
-
-def _sq_dist(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances, summed dimension by dimension in column order (the
-    same order as the Spark expression, so both give identical doubles)."""
-    d = np.zeros((x.shape[0], centers.shape[0]))
-    for j in range(x.shape[1]):
-        diff = x[:, j][:, None] - centers[None, :, j]
-        d += diff * diff
-    return d
-
-
-def _plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding: each new center is the best (lowest total
-    potential) of 2 + ln(k) candidates drawn with probability proportional
-    to the squared distance to the nearest chosen center."""
-    trials = 2 + int(np.log(k))
-    centers = [x[rng.integers(len(x))]]
-    closest = _sq_dist(x, np.array(centers))[:, 0]
-    for _ in range(1, k):
-        total = closest.sum()
-        if total <= 0:
-            centers.append(x[rng.integers(len(x))])
-            continue
-        candidates = rng.choice(len(x), size=trials, p=closest / total)
-        dist = _sq_dist(x, x[candidates])
-        potentials = np.minimum(closest[:, None], dist).sum(axis=0)
-        best = int(np.argmin(potentials))
-        centers.append(x[candidates[best]])
-        closest = np.minimum(closest, dist[:, best])
-    return np.array(centers)
-
-
-def lloyd(x: np.ndarray, centers: np.ndarray, max_iter: int = MAX_ITER) -> tuple[np.ndarray, float]:
-    """Lloyd iterations until the assignment stops changing; returns centers
-    equal to the means of their members (empty clusters keep their center)."""
-    labels = None
-    for _ in range(max_iter):
-        new_labels = np.argmin(_sq_dist(x, centers), axis=1)
-        if labels is not None and np.array_equal(new_labels, labels):
-            break
-        labels = new_labels
-        for c in range(len(centers)):
-            members = x[labels == c]
-            if len(members):
-                centers[c] = members.mean(axis=0)
-    d = _sq_dist(x, centers)
-    return centers, float(d[np.arange(len(x)), np.argmin(d, axis=1)].sum())
-
-
-HARTIGAN_MAX_ROWS = 150
-
-
-def hartigan(x: np.ndarray, centers: np.ndarray, max_passes: int = 50) -> np.ndarray:
-    """Single-point moves that lower the total cost, accounting for how the
-    two centers shift (Hartigan and Wong); escapes Lloyd fixed points that
-    are not local optima. The result still has every point nearest to its
-    own cluster mean."""
-    labels = np.argmin(_sq_dist(x, centers), axis=1)
-    k = len(centers)
-    counts = np.bincount(labels, minlength=k).astype(float)
-    sums = np.zeros_like(centers)
-    np.add.at(sums, labels, x)
-    for _ in range(max_passes):
-        moved = False
-        for i in range(len(x)):
-            a = labels[i]
-            if counts[a] <= 1:
-                continue
-            means = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centers)
-            d = ((x[i] - means) ** 2).sum(axis=1)
-            gain_out = counts[a] / (counts[a] - 1) * d[a]
-            cost_in = counts / (counts + 1) * d
-            cost_in[a] = np.inf
-            b = int(np.argmin(cost_in))
-            if cost_in[b] < gain_out - 1e-12:
-                labels[i] = b
-                counts[a] -= 1
-                counts[b] += 1
-                sums[a] -= x[i]
-                sums[b] += x[i]
-                moved = True
-        if not moved:
-            break
-    out = centers.copy()
-    for c in range(k):
-        if counts[c] > 0:
-            out[c] = x[labels == c].mean(axis=0)
-    return out
-
-
-def best_centers(x: np.ndarray, k: int = K, starts: int = STARTS, seed: int = SEED) -> np.ndarray:
-    """Best of ``starts`` seeded runs: greedy k-means++, Lloyd, then (for
-    batches small enough) Hartigan moves and Lloyd again."""
-    best, best_cost = None, np.inf
-    for s in range(starts):
-        rng = np.random.default_rng(seed + s)
-        centers, cost = lloyd(x, _plus_plus(x, k, rng).copy())
-        if len(x) <= HARTIGAN_MAX_ROWS:
-            centers, cost = lloyd(x, hartigan(x, centers))
-        if cost < best_cost:
-            best, best_cost = centers, cost
-    return best
-
-
-# ------------------------------------------------------- spark helpers --
-
-def _z_cols() -> list[str]:
-    return [f"_z{j}" for j in range(len(CLUSTER_INPUTS))]
+#: Batches whose starts run side by side; more batches take turns.
+BATCHES_AT_ONCE = 2000
+#: Rows compared with all centers at a time, which bounds a task's memory.
+ROWS_AT_ONCE = 2000
+
+_WIDTH = len(CLUSTER_INPUTS)
+#: A cluster's rows are told by the sums of three 20-bit pieces of their hashes, which are exact.
+_MARKS = 3
+_FIGURES = _WIDTH + 1 + _MARKS + 1
+_Z = [f"_z{j}" for j in range(_WIDTH)]
+
+
+def _mixed(numbers: np.ndarray, salt: int) -> np.ndarray:
+    """Well-mixed 64-bit numbers, the same for the same number and salt."""
+    x = numbers.view(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], names: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The rows of a task by batch number: row hashes and inputs."""
+    for rows in batches:
+        number = pc.index_in(rows.column(0), names).to_numpy()
+        order = np.argsort(number, kind="stable")
+        hashes = rows.column(1).to_numpy()[order]
+        x = np.column_stack([c.to_numpy() for c in rows.columns[2:]])[order]
+        edges = np.flatnonzero(np.diff(number[order], prepend=-1, append=-1))
+        for start, end in zip(edges[:-1], edges[1:]):
+            for at in range(start, end, ROWS_AT_ONCE):
+                part = slice(at, min(at + ROWS_AT_ONCE, end))
+                yield int(number[order[start]]), hashes[part], x[part]
+
+
+def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances, rows x starts x centers, summed input by input as the
+    final expression does."""
+    total = np.zeros((len(x), *centers.shape[:2]))
+    for j in range(_WIDTH):
+        total += (x[:, j, None, None] - centers[None, :, :, j]) ** 2
+    return total
+
+
+class Starts:
+    """The state of all starts of some batches: their centers and whether they still run."""
+
+    def __init__(self, points: DataFrame, names: pa.Array):
+        self.points, self.names = points, names
+        self.centers = np.zeros((len(names), STARTS, 0, _WIDTH))
+
+    def _each_task(self, work: Callable[[Iterator[tuple[int, np.ndarray, np.ndarray]]], Iterator[dict[str, Any]]],
+                   schema: str) -> DataFrame:
+        names = self.names
+        return self.points.mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict(columns) for columns in work(_groups(batches, names))), schema)
+
+    def add_center(self) -> None:
+        """Draw the next center of every start, with a chance that grows with the
+        squared distance from the centers it has: the row with the least
+        exponential waiting time wins, whichever task holds it."""
+        centers, drawn = self.centers, self.centers.shape[2]
+
+        def draw(groups):
+            best: dict[int, tuple[float, np.ndarray]] = {}
+            for b, hashes, x in groups:
+                far = _distances(x, centers[b]).min(2) if drawn else np.ones((len(x), STARTS))
+                for s in range(STARTS):
+                    chance = (_mixed(hashes, (SEED * STARTS + s) * K + drawn) >> np.uint64(11)) + 0.5
+                    with np.errstate(divide="ignore"):
+                        wait = -np.log(chance / (1 << 53)) / far[:, s]
+                    first = int(wait.argmin())
+                    if (slot := b * STARTS + s) not in best or wait[first] < best[slot][0]:
+                        best[slot] = float(wait[first]), x[first]
+            yield {"slot": pa.array(list(best), pa.int64()), "wait": pa.array([w for w, _ in best.values()], pa.float64()),
+                   "row": pa.array([x.tolist() for _, x in best.values()], pa.list_(pa.float64()))}
+
+        found = self._each_task(draw, "slot long, wait double, row array<double>").groupBy("slot").agg(
+            F.min(F.struct("wait", "row")).alias("best"))
+        new = np.zeros((len(self.names) * STARTS, 1, _WIDTH))
+        for r in found.collect():
+            new[r.slot, 0] = r.best.row
+        self.centers = np.concatenate([centers, new.reshape(-1, STARTS, 1, _WIDTH)], axis=2)
+
+    def settle(self) -> np.ndarray:
+        """Move centers to the means of their rows until no row changes cluster;
+        returns the cost of every start."""
+        running = np.ones((len(self.names), STARTS), bool)
+        cost, marks = np.zeros(running.shape), np.zeros((*running.shape, K, _MARKS))
+        while running.any():
+            centers, active = self.centers, [np.flatnonzero(r) for r in running]
+
+            def assign(groups):
+                # Per batch, start and cluster: the sums of its rows, their number, marks and cost.
+                sums: dict[int, np.ndarray] = {}
+                for b, hashes, x in groups:
+                    if len(active[b]):
+                        near = _distances(x, centers[b][active[b]])
+                        own = (near.argmin(2)[:, :, None] == np.arange(K)).astype(float)
+                        mark = (hashes[:, None] >> (np.arange(_MARKS) * 20) & 0xFFFFF).astype(float)
+                        rows = np.column_stack([x, np.ones(len(x)), mark])
+                        found = own.reshape(len(x), -1).T @ rows, (own * near).sum(0).reshape(-1, 1)
+                        if b not in sums:
+                            sums[b] = np.zeros((len(active[b]) * K, _FIGURES))
+                        sums[b] += np.concatenate(found, axis=1)
+                place = [(active[b][:, None] + b * STARTS) * K + np.arange(K) for b in sums]
+                place = np.concatenate([np.zeros(0, np.int64), *(p.ravel() for p in place)])
+                total = np.concatenate([np.zeros((0, _FIGURES)), *sums.values()])
+                yield {"place": place, **{f"s{j}": total[:, j] for j in range(_FIGURES)}}
+
+            figures = [f"s{j}" for j in range(_FIGURES)]
+            moved = self._each_task(assign, "place long, " + ", ".join(f"{f} double" for f in figures)).groupBy(
+                "place").agg(*[F.sum(f).alias(f) for f in figures]).toArrow()
+            total = np.zeros((running.size * K, _FIGURES))
+            total[moved.column(0).to_numpy()] = np.column_stack([c.to_numpy() for c in moved.columns[1:]])
+            total = total.reshape(*running.shape, K, _FIGURES)
+            cost[running] = total[..., -1].sum(2)[running]
+            latest = total[..., _WIDTH + 1:-1]
+            running &= (latest != marks).any((2, 3))
+            filled = running[..., None] & (total[..., _WIDTH] > 0)
+            self.centers = centers.copy()
+            self.centers[filled] = total[filled][:, :_WIDTH] / total[filled][:, _WIDTH, None]
+            marks = latest
+        return cost
 
 
 def nearest_center(centers_col: str = "_centers") -> Column:
     """0-based index of the nearest center (first on ties)."""
-    def dist(c):
-        total = None
-        for j, z in enumerate(_z_cols()):
-            diff = F.col(z) - c[j]
-            term = diff * diff
-            total = term if total is None else total + term
+    def distance(c: Column) -> Column:
+        total = F.lit(0.0)
+        for j, z in enumerate(_Z):
+            total = total + (F.col(z) - c[j]) * (F.col(z) - c[j])
         return total
-    dists = F.transform(F.col(centers_col), dist)
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
-
-
-def _center_table(spark, rows: list[tuple], batch_col: str, batch_type: T.DataType) -> DataFrame:
-    schema = T.StructType([T.StructField(batch_col, batch_type),
-                           T.StructField("_centers", T.ArrayType(T.ArrayType(T.DoubleType())))])
-    return spark.createDataFrame(rows, schema)
+    distances = F.transform(F.col(centers_col), distance)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _complete() -> Column:
-    cond = F.lit(True)
+    complete = F.lit(True)
     for c in CLUSTER_INPUTS:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+        complete = complete & F.col(c).isNotNull()
+    return complete
 
 
 def batch_stats(df: DataFrame, batch_col: str) -> DataFrame:
     """Row count, mean and population std of each input per batch, over the
-    rows with every input present. Conditional aggregates, not a filter: a
-    filter on derived columns would be pushed down with their definitions
-    substituted into it."""
-    complete = _complete()
-
-    def present(c):
-        return F.when(complete, F.col(c).cast("double"))
-    return df.groupBy(batch_col).agg(
-        F.count(F.when(complete, F.lit(1))).alias("_n"),
+    rows with every input present."""
+    def present(c: str) -> Column:
+        return F.when(_complete(), F.col(c).cast("double"))
+    stats = df.groupBy(batch_col).agg(
+        F.count(F.when(_complete(), F.lit(1))).alias("_n"),
         *[F.avg(present(c)).alias(f"_m{j}") for j, c in enumerate(CLUSTER_INPUTS)],
         *[F.stddev_pop(present(c)).alias(f"_s{j}") for j, c in enumerate(CLUSTER_INPUTS)])
+    return stored(stats)
 
 
-def with_z(df: DataFrame, stats: DataFrame, batch_col: str, n_batches: int | None) -> DataFrame:
+def with_z(df: DataFrame, stats: DataFrame, batch_col: str, n_batches: int) -> DataFrame:
     """Standardized inputs ``_z0.._z7`` (null unless every input is present);
     a constant input scales to 0."""
     joined = join_per_batch(df, stats, batch_col, n_batches)
@@ -207,93 +193,42 @@ def with_z(df: DataFrame, stats: DataFrame, batch_col: str, n_batches: int | Non
     return joined.withColumns(z)
 
 
-def _local_centers(z: DataFrame, batch_col: str, key: str) -> DataFrame:
-    """Centers of each small batch, one pandas task per batch (rows with a
-    missing input are dropped there). A batch of fewer than k rows makes
-    each row its own center, in key order, and names their keys: equal rows
-    cannot be told apart by distance."""
-    zc = _z_cols()
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.dropna(subset=zc).sort_values(key)
-        if pdf.empty:
-            return pd.DataFrame({batch_col: [], "_centers": [], "_keys": []})
-        x = pdf[zc].to_numpy(dtype=float)
-        centers = x if len(x) < K else best_centers(x)
-        return pd.DataFrame({batch_col: [pdf[batch_col].iloc[0]],
-                             "_centers": [[list(map(float, c)) for c in centers]],
-                             "_keys": [pdf[key].tolist() if len(x) < K else None]})
-
-    schema = T.StructType([z.schema[batch_col],
-                           T.StructField("_centers", T.ArrayType(T.ArrayType(T.DoubleType()))),
-                           T.StructField("_keys", T.ArrayType(z.schema[key].dataType))])
-    return z.select(batch_col, key, *zc).groupBy(batch_col).applyInPandas(fit, schema)
-
-
-def _distributed_centers(z: DataFrame, batch_col: str, key: str, sizes: dict) -> DataFrame:
-    """Centers of large batches: seeded on a bounded hash sample, refined by
-    distributed Lloyd iterations."""
-    spark = z.sparkSession
-    zc = _z_cols()
-    rate = {b: min(1.0, SAMPLE_ROWS / n) for b, n in sizes.items()}
-    rate_map = F.create_map(*[x for b, r in rate.items() for x in (F.lit(b), F.lit(r))])
-    u = (F.xxhash64(F.col(batch_col), F.col(key), F.lit(SEED)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
-         / float(1 << 53))
-    sample = z.where(u < F.try_element_at(rate_map, F.col(batch_col)))
-    centers = _local_centers(sample, batch_col, key)
-    batch_type = z.schema[batch_col].dataType
-    current = {r[batch_col]: r["_centers"] for r in centers.collect()}
-    points = z.select(batch_col, *zc).persist()
-    for _ in range(MAX_ITER):
-        table = _center_table(spark, list(current.items()), batch_col, batch_type)
-        assigned = points.join(F.broadcast(table), batch_col).withColumn("_c", nearest_center())
-        means = assigned.groupBy(batch_col, "_c").agg(*[F.avg(c).alias(c) for c in zc]).collect()
-        updated = {b: [list(c) for c in cs] for b, cs in current.items()}
-        for r in means:
-            if r["_c"] is not None:
-                updated[r[batch_col]][r["_c"]] = [float(r[c]) for c in zc]
-        if updated == current:
-            break
-        current = updated
-    points.unpersist()
-    return _center_table(spark, list(current.items()), batch_col, batch_type)
-
-
-def assign_clusters(df: DataFrame, batch_col: str, key: str = "snapshot_id",
-                    local_rows: int = LOCAL_BATCH_ROWS, materialize: bool = True) -> DataFrame:
-    """Add ``cluster_id`` (0..6) per batch; rows with a missing input get
-    null, and a batch with fewer than 7 rows gives each row its own id.
-
-    Every row is labelled by a nearest-center expression against a broadcast
-    table of per-batch centers, so ``df`` is never shuffled here. The input
-    is read three times (statistics, fits, labels), so by default it is
-    checkpointed once to the shared checkpoint folder first."""
+def fit_centers(points: DataFrame, batch_col: str, names: pa.Array) -> list[tuple[Any, list[list[float]]]]:
+    """The centers of each named batch's best start. ``points`` has the batch,
+    a hash of each row's key and the standardized inputs."""
+    starts = Starts(points, names)
+    for _ in range(K):
+        starts.add_center()
+    best = starts.settle().argmin(1)
+    return [(name, starts.centers[b, best[b]].tolist()) for b, name in enumerate(names.to_pylist())]
+
+
+def assign_clusters(df: DataFrame, batch_col: str, key: str = "snapshot_id", materialize: bool = True) -> DataFrame:
+    """Add ``cluster_id`` (0..6) per batch; rows with a missing input get null,
+    and a batch with fewer than 7 rows gives each row its own id.
+
+    The input is read once per step, so by default it is stored first."""
+    spark = df.sparkSession
     if materialize:
-        from ..session import materialize
-        df = materialize(df)
+        df = stored(df)
     stats = batch_stats(df, batch_col)
-    sizes = {r[batch_col]: r["_n"] for r in stats.select(batch_col, "_n")
-             .limit(BROADCAST_ROW_BOUND + 1).collect()}
-    if len(sizes) > BROADCAST_ROW_BOUND:
-        raise ValueError("too many batches for per-batch clustering")
-    zdf = with_z(df, stats, batch_col, len(sizes))
-    local = [b for b, n in sizes.items() if 0 < n <= local_rows]
-    large = {b: n for b, n in sizes.items() if n > local_rows}
-    parts = []
-    if local:
-        parts.append(_local_centers(zdf.where(F.col(batch_col).isin(local)), batch_col, key))
-    if large:
-        parts.append(_distributed_centers(zdf.where(F.col(batch_col).isin(list(large))),
-                                          batch_col, key, large))
-    if not parts:
-        return df.withColumn("cluster_id", F.lit(None).cast("int"))
-    centers = parts[0]
-    for p in parts[1:]:
-        centers = centers.unionByName(p, allowMissingColumns=True)
-    if "_keys" not in centers.columns:
-        centers = centers.withColumn("_keys", F.lit(None).cast(T.ArrayType(df.schema[key].dataType)))
-    labelled = join_per_batch(zdf, centers, batch_col, len(sizes))
+    n_batches = stats.count()
+    zdf = with_z(df, stats, batch_col, n_batches)
+    points = stored(zdf.where(F.col("_z0").isNotNull() & (F.col("_n") >= K)).select(
+        batch_col, F.xxhash64(key).alias("_hash"), *_Z))
+    turns = -(-n_batches // BATCHES_AT_ONCE)
+    turn = F.pmod(F.xxhash64(batch_col), F.lit(max(1, turns)))
+    schema = spark.createDataFrame([], df.select(batch_col).schema).withColumn(
+        "_centers", F.lit(None).cast("array<array<double>>"))
+    centers = schema
+    for i in range(turns):
+        names = stats.where((turn == i) & (F.col("_n") >= K)).select(batch_col).toArrow().column(0).combine_chunks()
+        if len(names):
+            fitted = fit_centers(points.where(turn == i) if turns > 1 else points, batch_col, names)
+            centers = centers.union(stored(spark.createDataFrame(fitted, schema.schema)))
+    tiny = zdf.where(F.col("_z0").isNotNull() & (F.col("_n") < K)).groupBy(batch_col).agg(
+        F.sort_array(F.collect_list(key)).alias("_keys"))
+    labelled = join_per_batch(join_per_batch(zdf, centers, batch_col, n_batches), tiny, batch_col, n_batches)
     own = (F.array_position("_keys", F.col(key)) - 1).cast("int")
-    cluster = F.when(_complete() & F.col("_centers").isNotNull(), F.coalesce(own, nearest_center()))
-    temp = [c for c in labelled.columns if c not in df.columns]
-    return labelled.withColumn("cluster_id", cluster).drop(*temp)
+    return labelled.withColumn("cluster_id", F.when(F.col("_z0").isNotNull(), F.coalesce(own, nearest_center()))).select(
+        *[c for c in df.columns if c != "cluster_id"], "cluster_id")

@@ -1,6 +1,5 @@
-"""k-means per batch: each row is nearest to its own cluster mean and the
-cost is close to a well-converged solution, on both the per-batch pandas
-path and the distributed path."""
+"""k-means per batch: no row is nearer to another cluster's mean, and the cost
+is no worse than that of plain converged starts."""
 
 from __future__ import annotations
 
@@ -11,8 +10,24 @@ from retentia.operators import clusters as cl
 from retentia.plans import snapshots as snap
 
 
+def _plain_start(z: np.ndarray, numbers: np.random.Generator) -> float:
+    """Cost of one k-means run, seeded by squared distance and run to its end."""
+    centers = z[[numbers.integers(len(z))]]
+    for _ in range(cl.K - 1):
+        far = ((z[:, None] - centers) ** 2).sum(2).min(1)
+        chance = far / far.sum() if far.sum() else None
+        centers = np.vstack([centers, z[numbers.choice(len(z), p=chance)]])
+    labels = None
+    while True:
+        distances = ((z[:, None] - centers) ** 2).sum(2)
+        if labels is not None and (distances.argmin(1) == labels).all():
+            return distances.min(1).sum()
+        labels = distances.argmin(1)
+        for c in set(labels.tolist()):
+            centers[c] = z[labels == c].mean(0)
+
+
 def _check(pdf, batch_col):
-    ratios = []
     for _, g in pdf.groupby(batch_col):
         g = g.dropna(subset=cl.CLUSTER_INPUTS)
         if len(g) < cl.K:
@@ -28,27 +43,32 @@ def _check(pdf, batch_col):
         d = ((z[:, None, :] - means[None, :, :]) ** 2).sum(-1)
         own = d[np.arange(len(z)), [used.index(c) for c in labels]]
         assert (own - d.min(axis=1)).max() <= 1e-9
-        reference = cl._sq_dist(z, cl.best_centers(z.copy(), starts=20, seed=99)).min(axis=1).sum()
-        ratios.append(own.sum() / reference)
-    return ratios
+        numbers = np.random.default_rng(7)
+        assert own.sum() <= 1.01 * np.median([_plain_start(z, numbers) for _ in range(15)])
 
 
-@pytest.mark.parametrize("local_rows", [cl.LOCAL_BATCH_ROWS, 0], ids=["per_batch", "distributed"])
-def test_month_clusters(spark, sf_dir, local_rows):
+@pytest.mark.parametrize("at_once", [2000, 5], ids=["together", "in_turns"])
+def test_month_clusters(spark, sf_dir, monkeypatch, at_once):
+    monkeypatch.setattr(cl, "BATCHES_AT_ONCE", at_once)
     valued = snap.valued(spark, sf_dir)
-    got = cl.assign_clusters(valued, "snapshot_date", "snapshot_id", local_rows=local_rows).toPandas()
+    got = cl.assign_clusters(valued, "snapshot_date", "snapshot_id").toPandas()
     assert len(got) == valued.count()
     incomplete = got[cl.CLUSTER_INPUTS].isna().any(axis=1)
     assert got.loc[incomplete, "cluster_id"].isna().all()
     assert got.loc[~incomplete, "cluster_id"].notna().all()
-    ratios = _check(got, "snapshot_date")
-    assert ratios and max(ratios) <= 1.05
+    _check(got, "snapshot_date")
 
 
 def test_small_months_keep_rows_nearest_their_cluster(spark, small_dir):
-    valued = snap.valued(spark, small_dir)
-    got = cl.assign_clusters(valued, "snapshot_date", "snapshot_id").toPandas()
-    assert _check(got, "snapshot_date")
+    _check(cl.assign_clusters(snap.valued(spark, small_dir), "snapshot_date").toPandas(), "snapshot_date")
+
+
+def test_one_large_batch_of_many_partitions(spark):
+    """Made-up customers of one upload, a third of them alike."""
+    values = [f"if(id % 3 = 0, 5, pmod(xxhash64(id, {j}), 1000) * {j + 1}) * 1.0D AS {c}"
+              for j, c in enumerate(cl.CLUSTER_INPUTS)]
+    rows = spark.range(0, 30_000, 1, 9).selectExpr("id AS key", "'b1' AS batch", *values)
+    _check(cl.assign_clusters(rows, "batch", "key").toPandas(), "batch")
 
 
 def test_tiny_batch_gives_each_row_its_own_cluster(spark):
@@ -59,3 +79,4 @@ def test_tiny_batch_gives_each_row_its_own_cluster(spark):
         f"{c} double" for c in cl.CLUSTER_INPUTS))
     got = cl.assign_clusters(df, "batch", "key").orderBy("key").toPandas()
     assert list(got["cluster_id"]) == [0, 1, 2]
+    assert cl.assign_clusters(df.where("false"), "batch", "key").count() == 0
