@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions.numeric import round_even
 from ..operators.dedup import latest_per_key
-from ..session import scratch_path
+from ..session import saved, scratch_path
 from ..sources.tables import read_table
 from . import snapshots as snap
 
@@ -175,20 +175,18 @@ def _latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/v={max(done)}")
 
 
-def crm_feed(spark: SparkSession, base_dir: str, month=snap.LATEST) -> DataFrame:
-    """Per provider: accounts, opportunities and cases currently synced, and
-    the matched customers to whom a recommendation is pushed this month."""
+def crm_feed(spark: SparkSession, base_dir: str, month=snap.LATEST, target_dir: str | None = None) -> DataFrame:
+    """Write the month's recommendation feed, and count per provider the accounts,
+    opportunities and cases currently synced and the customers in the feed."""
+    feed = write_recommendation_feed(spark, base_dir, target_dir or scratch_path(spark, "crm-feed"), month)
     current = with_match(crm_state_upsert(spark, base_dir), known_customers(spark, base_dir))
-    actions = (snap.scored(spark, base_dir, month)
-               .where(F.col("recommended_action") != NO_ACTION)
-               .select(F.col("customer_id").alias("_rec_id")).withColumn("_push", F.lit(True)))
-    rows = current.join(actions, current["_norm_id"] == actions["_rec_id"], "left")
     matched_id = F.when(F.col("matched"), F.col("_norm_id"))
-    return rows.groupBy("provider").agg(
+    synced = current.groupBy("provider").agg(
         F.count_distinct(F.when(F.col("object") == "accounts", matched_id)).alias("accounts_synced"),
         F.count_if(F.col("object") == "opportunities").alias("opportunities_synced"),
-        F.count_if(F.col("object") == "support_cases").alias("support_cases_synced"),
-        F.count_distinct(F.when(F.col("_push"), matched_id)).alias("recommendations_pushed"))
+        F.count_if(F.col("object") == "support_cases").alias("support_cases_synced"))
+    pushed = feed.groupBy("provider").agg(F.count("*").alias("recommendations_pushed"))
+    return synced.join(pushed, "provider", "left").fillna(0, "recommendations_pushed")
 
 
 def write_recommendation_feed(spark: SparkSession, base_dir: str, target_dir: str,
@@ -202,9 +200,7 @@ def write_recommendation_feed(spark: SparkSession, base_dir: str, target_dir: st
     feed = (current.where("matched").select("provider", F.col("_norm_id").alias("customer_id")).distinct()
             .join(scored, F.col("customer_id") == F.col("_rec_id")).drop("_rec_id")
             .where(F.col("recommended_action") != NO_ACTION))
-    path = os.path.join(target_dir, "crm_recommendation_feed")
-    feed.write.mode("overwrite").partitionBy("provider").parquet(path)
-    return spark.read.parquet(path)
+    return saved(feed, os.path.join(target_dir, "crm_recommendation_feed"), "provider")
 
 
 def crm_unmatched_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ reduced map-side before its rows move.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_even
+from ..session import scratch_path
 from ..sources.tables import read_table
 
 ARMS = ("control", "treatment")
@@ -46,6 +48,7 @@ def counted_assignments(assignments: DataFrame) -> DataFrame:
     arm = F.when(F.col("_control").isNotNull(), F.lit("control")).otherwise(F.lit("treatment"))
     chosen = F.coalesce(F.col("_control"), F.col("_treatment"))
     return single.select("experiment_id", F.col("_cust").alias("customer"), arm.alias("arm"),
+                         chosen["assigned_at"].alias("assigned_at"),
                          chosen["retained"].alias("retained"), chosen["clv"].alias("clv"),
                          chosen["action_cost"].alias("action_cost"))
 
@@ -132,12 +135,19 @@ def ab_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiment_report(read_table(spark, base_dir, "experiments"), ab_test(spark, base_dir))
 
 
+def record_ab_tests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Append the report to the experiment history and return what was appended."""
+    path = os.path.join(target_dir or scratch_path(spark, "experiments"), "experiment_history")
+    now = dt.datetime.now(dt.timezone.utc)
+    report = ab_test_report(spark, base_dir).withColumn("recorded_at", F.lit(now))
+    report.write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("recorded_at") == F.lit(now)).drop("recorded_at")
+
+
 def run_ab_test_report(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
     """Append the report to the experiment history; return the newest 25."""
-    path = os.path.join(target_dir, "experiment_history")
-    (ab_test_report(spark, base_dir).withColumn("recorded_at", F.current_timestamp())
-     .write.mode("append").parquet(path))
-    history = spark.read.parquet(path)
+    record_ab_tests(spark, base_dir, target_dir)
+    history = spark.read.parquet(os.path.join(target_dir, "experiment_history"))
     order = [F.col("recorded_at").desc(), F.col("experiment_id")]
     return history.orderBy(*order).limit(25).withColumn(
         "rank", F.row_number().over(Window.orderBy(*order)))

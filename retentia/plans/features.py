@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators.dedup import dedup_snapshots_with_counts
 from ..operators.thresholds import approx_batch_thresholds, batch_thresholds
+from ..session import saved, scratch_path
 from . import snapshots as snap
 from .scored_snapshots_sql import (REASONS_ARRAY_SQL, explanation_sql, rationale_sql,
                                    scored_query, strategy_sql)
 
 
-def snapshot_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per customer and month with its version counts."""
-    raw = snap.raw_snapshots(spark, base_dir).select("customer_id", "snapshot_date", "snapshot_id", "ingested_at")
-    return dedup_snapshots_with_counts(raw).select(
+def snapshot_dedup(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the current row of every customer and month, all columns kept, and
+    list the rows with their version counts."""
+    current = dedup_snapshots_with_counts(snap.raw_snapshots(spark, base_dir))
+    return saved(current, target_dir or scratch_path(spark, "current-snapshots")).select(
         "customer_id", "snapshot_date", "snapshot_id", "ingested_at", "versions", "delivered_rows")
 
 

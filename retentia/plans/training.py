@@ -25,13 +25,14 @@ from pyspark.sql import types as T
 
 from ..functions.numeric import r4, round_even
 from ..operators import model as mdl
+from ..operators.clusters import assign_clusters
 from ..operators.enrich import Scorer, score_and_enrich
 from ..operators.joins import batch_sizes, large_keys
 from ..operators.thresholds import LARGE_BATCH_ROWS
 from ..schema import (BASELINE_THRESHOLD, CUSTOMER_ROW_COLUMNS, DEFAULT_LABEL_THRESHOLD, MODEL_INPUTS,
                       SNAPSHOT_COLUMNS, SNAPSHOT_KEY_COLUMNS)
 from .. import storage
-from ..session import checkpoint_root, ensure_checkpoint_dir, materialize
+from ..session import checkpoint_root, ensure_checkpoint_dir, materialize, saved, scratch_path
 from ..sources.tables import table_path
 from . import snapshots as snap
 
@@ -65,9 +66,11 @@ def labeled_split(features: DataFrame) -> DataFrame:
     return mdl.stratified_split(features.where(F.col("churn").isNotNull()))
 
 
-def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return labeled_split(snap.deduplicated(spark, base_dir, columns=["churn"])).select(
+def stratified_split(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write which labeled snapshots train the models and which test them."""
+    split = labeled_split(snap.deduplicated(spark, base_dir, columns=["churn"])).select(
         "snapshot_id", "churn", "split")
+    return saved(split, target_dir or scratch_path(spark, "training-split"))
 
 
 def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,6 +126,22 @@ def _model_input(df: DataFrame) -> DataFrame:
     return df.select("snapshot_id", "churn", *MODEL_INPUTS)
 
 
+def tree_classifier(params: TreeParams) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="features", labelCol="churn", weightCol="weight", maxIter=params.max_iter,
+        maxDepth=params.max_depth, stepSize=params.step_size,
+        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
+        lossType="logistic", seed=params.seed, cacheNodeIds=True, checkpointInterval=10)
+
+
+def fit_trees(train: DataFrame, params: TreeParams = TreeParams()) -> PipelineModel:
+    """Preprocessing and boosted trees alone, fitted as ``fit_models`` does."""
+    train = materialize(_model_input(train))
+    weighted = mdl.with_weights(train, mdl.class_counts(train), "boosted_trees")
+    stages = mdl.fit_preprocessing(train).stages()
+    return Pipeline(stages=[*stages, tree_classifier(params)]).fit(weighted.withColumn("churn", F.col("churn") * 1.0))
+
+
 def fit_models(train: DataFrame, params: TreeParams = TreeParams()) -> FittedModels:
     """Fit preprocessing, the balanced logistic baseline and the boosted
     trees on the train split (checkpointed first: both fits iterate)."""
@@ -136,15 +155,10 @@ def fit_models(train: DataFrame, params: TreeParams = TreeParams()) -> FittedMod
         featuresCol="features", labelCol="churn", weightCol="weight", regParam=1.0 / max(n, 1),
         elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=LOGISTIC_MAX_ITER,
         tol=1e-10)
-    trees = GBTClassifier(
-        featuresCol="features", labelCol="churn", weightCol="weight", maxIter=params.max_iter,
-        maxDepth=params.max_depth, stepSize=params.step_size,
-        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-        lossType="logistic", seed=params.seed, cacheNodeIds=True, checkpointInterval=10)
     lr_input = mdl.with_weights(train, counts, "logistic").withColumn("churn", F.col("churn").cast("double"))
     gbt_input = mdl.with_weights(train, counts, "boosted_trees").withColumn("churn", F.col("churn").cast("double"))
     lr_model = Pipeline(stages=prep.stages() + [logistic]).fit(lr_input)
-    gbt_model = Pipeline(stages=prep.stages() + [trees]).fit(gbt_input)
+    gbt_model = Pipeline(stages=prep.stages() + [tree_classifier(params)]).fit(gbt_input)
     return FittedModels(prep, lr_model, gbt_model, counts)
 
 
@@ -219,12 +233,21 @@ def registry_dir(spark: SparkSession, base_dir: str) -> str:
     return os.path.join(root, "model-registry", hashlib.sha1(base_dir.encode()).hexdigest()[:16])
 
 
+def register_trained(spark: SparkSession, base_dir: str, path: str, registry: str | None = None) -> None:
+    """Record the models saved at ``path`` as trained on all snapshots of ``base_dir``."""
+    storage.write_text(spark, os.path.join(registry or registry_dir(spark, base_dir), "trained.json"),
+                       json.dumps({"path": path}))
+
+
 def active_model(spark: SparkSession, base_dir: str, registry: str | None = None) -> PipelineModel:
-    """The boosted trees that guarded retraining promoted last, else those
-    trained on all snapshots of ``base_dir``."""
-    promoted = storage.read_text(spark, os.path.join(registry or registry_dir(spark, base_dir), "active.json"))
-    path = json.loads(promoted)["path"] if promoted else trained_model_dir(spark, base_dir)
-    return load_models(path, spark)[1]
+    """The boosted trees that guarded retraining promoted last, else those of
+    the last full training run. Without either there is nothing to score with,
+    which is an error."""
+    registry = registry or registry_dir(spark, base_dir)
+    for record in ("active.json", "trained.json"):
+        if found := storage.read_text(spark, os.path.join(registry, record)):
+            return load_models(json.loads(found)["path"], spark)[1]
+    raise FileNotFoundError(f"no churn model is registered in {registry}; run train_and_score first")
 
 
 # ------------------------------------------------------------- queries --
@@ -311,7 +334,6 @@ def feature_importance(spark: SparkSession, base_dir: str, top: int = 20) -> Dat
 def model_roundtrip(spark: SparkSession, base_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Fit the models and score all current rows with the trees in memory, then
     with the same model saved and loaded in a new session; both columns must agree."""
-    from ..session import scratch_path
     models, path = fit_models(_train_rows(spark, base_dir), params), scratch_path(spark, "saved-models")
     save_models(models, path)
     rows = features_table(spark, base_dir).drop("churn_probability")
@@ -328,7 +350,6 @@ def model_roundtrip(spark: SparkSession, base_dir: str, params: TreeParams = Tre
 def training_snapshots(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the raw, feature, train and test tables of a training run and
     report rows and columns written (read back from storage)."""
-    from ..session import scratch_path
     target = target_dir or scratch_path(spark, "training-snapshots")
     features = features_table(spark, base_dir, extra=["notes"])
     from ..schema import DERIVED_COLUMNS
@@ -382,8 +403,7 @@ def run_training(spark: SparkSession, base_dir: str, target_dir: str,
     scored = score_and_enrich(base_rows, model_scorer(trees), "snapshot_date",
                               None if sizes is None else len(sizes), materialize=True,
                               large_batches=large_keys(sizes, LARGE_BATCH_ROWS))
-    scored.write.mode("overwrite").partitionBy("snapshot_date").parquet(os.path.join(target_dir, "scored"))
-    scored_back = spark.read.parquet(os.path.join(target_dir, "scored"))
+    scored_back = saved(assign_clusters(scored, "snapshot_date"), os.path.join(target_dir, "scored"), "snapshot_date")
     segment_measures(scored_back, ["snapshot_date", "segment"]).write.mode("overwrite") \
         .parquet(os.path.join(target_dir, "segment_summary"))
     baseline(scored_back).write.mode("overwrite").parquet(os.path.join(target_dir, "baseline"))
@@ -402,11 +422,20 @@ def run_training(spark: SparkSession, base_dir: str, target_dir: str,
 
 def train_and_score(spark: SparkSession, base_dir: str, target_dir: str | None = None,
                     params: TreeParams = TreeParams()) -> DataFrame:
-    from ..session import scratch_path
-    artifacts, _ = run_training(spark, base_dir, target_dir or scratch_path(spark, "training-run"), params)
+    """Train both models on all snapshots, score every row, and register the
+    trees for the scoring jobs."""
+    artifacts, facts = run_training(spark, base_dir, target_dir or scratch_path(spark, "training-run"), params)
+    register_trained(spark, base_dir, facts["models_path"])
     return artifacts
 
 
+def training_window(features: DataFrame, as_of: dt.date, lookback_days: int) -> DataFrame:
+    """Labeled rows of the last ``lookback_days`` up to and including ``as_of``."""
+    start = as_of - dt.timedelta(days=lookback_days)
+    return features.where((F.col("snapshot_date") > F.lit(start)) & (F.col("snapshot_date") <= F.lit(as_of))
+                          & F.col("churn").isNotNull())
+
+
 def retrain_guarded(spark: SparkSession, base_dir: str, as_of: str = "2026-03-01",
                     lookback_days: int = 90, guardrail: float = GUARDRAIL_AUC,
                     registry: str | None = None, params: TreeParams = TreeParams()) -> DataFrame:
@@ -414,10 +443,7 @@ def retrain_guarded(spark: SparkSession, base_dir: str, as_of: str = "2026-03-01
     model only if its hold-out ROC-AUC meets the guardrail. Scoring jobs use
     the promoted model from then on."""
     as_of_date = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    start = as_of_date - dt.timedelta(days=lookback_days)
-    features = features_table(spark, base_dir).where(
-        (F.col("snapshot_date") > F.lit(start)) & (F.col("snapshot_date") <= F.lit(as_of_date))
-        & F.col("churn").isNotNull())
+    features = training_window(features_table(spark, base_dir), as_of_date, lookback_days)
     registry = registry or registry_dir(spark, base_dir)
     run_dir = os.path.join(registry, "runs", uuid.uuid4().hex[:12])
     _, facts = run_training(spark, base_dir, run_dir, params, features=features,

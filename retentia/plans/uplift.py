@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import avg_rounded, sum_rounded
+from ..session import saved, scratch_path
 from . import snapshots as snap
+from .history import append_runs
 from .scored_snapshots_sql import scored_query
 from .serving import top_per_batch
 
@@ -46,16 +48,23 @@ def uplift_targets(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame
     return rank_targets(snap.scored(spark, base_dir), k)
 
 
-def uplift_report(spark: SparkSession, base_dir: str, month=snap.LATEST, k: int = 20) -> DataFrame:
-    """One row for the current month: summary plus the ranked top-k ids."""
+def uplift_report(spark: SparkSession, base_dir: str, month=snap.LATEST, k: int = 20,
+                  target_dir: str | None = None) -> DataFrame:
+    """One row for the current month: summary plus the ranked top-k ids. The
+    report is written for the dashboard and appended to the run log."""
+    target_dir = target_dir or scratch_path(spark, "uplift")
     scored = snap.scored(spark, base_dir, month)
     summary = summarize_uplift(scored)
     top = (rank_targets(scored, k).groupBy("snapshot_date")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "customer_id"))).alias("_top")))
-    return (summary.join(top, "snapshot_date", "left")
+    report = (summary.join(top, "snapshot_date", "left")
             .select("snapshot_date", "average_uplift_score", "total_incremental_revenue_opportunity",
                     F.coalesce(F.transform("_top", lambda e: e["customer_id"]),
                                F.array().cast("array<string>")).alias("top_customers")))
+    report = saved(report, f"{target_dir}/uplift_report")
+    append_runs(spark, f"{target_dir}/model_runs", report, "uplift", None,
+                ["average_uplift_score", "total_incremental_revenue_opportunity"])
+    return report
 
 
 # ------------------------------------------------------- reference SQL --

@@ -76,6 +76,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df, path: str, partition_by: str | None = None):
+    """Write ``df`` to ``path`` and return what was written.
+
+    Partitions that ``df`` has no rows for keep what they hold. The schema is
+    not guessed again from folder names, and an empty table reads back empty."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def materialize(df):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.dedup import SNAPSHOT_KEYS, SNAPSHOT_ORDER, latest_per_key
 from ..operators.enrich import score_and_enrich
 from ..plans.portfolio import kpis
-from ..session import scratch_path
+from ..session import saved, scratch_path
 from ..sources.tables import normalize_doubles
 from .merge_log import MergeLog
 from .sources import run_to_completion, stream_table
@@ -67,12 +67,7 @@ def run_portfolio_kpis(spark: SparkSession, base_dir: str, root: str,
         month_rows = log.rows().where(F.col("snapshot_date").isin(months))
         current = latest_per_key(normalize_doubles(month_rows), SNAPSHOT_KEYS, SNAPSHOT_ORDER)
         figures = kpis(score_and_enrich(current, None, "snapshot_date", len(months)))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            figures.write.mode("overwrite").partitionBy("snapshot_date").parquet(output)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        saved(figures, output, "snapshot_date")
 
     stream = stream_table(spark, base_dir, "account_snapshots", max_files_per_trigger)
     run_to_completion(stream, update, os.path.join(root, "checkpoint"))

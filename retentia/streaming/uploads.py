@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.uploads import score_uploads
-from ..session import scratch_path
+from ..session import saved, scratch_path
 from ..sources.uploads import strip_cr
 from .merge_log import MergeLog
 from .sources import run_to_completion, stream_table
@@ -50,12 +50,7 @@ def run_batch_score_stream(spark: SparkSession, base_dir: str, root: str,
         ln = (all_lines.join(touched, "upload_id", "left_semi")
               .withColumn("line", strip_cr(F.col("line"))))
         scored = score_uploads(f, ln, None, with_clusters=False).select(*OUTPUT_COLUMNS)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            scored.write.mode("overwrite").partitionBy("upload_id").parquet(output)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        saved(scored, output, "upload_id")
         batch.unpersist()
 
     run_to_completion(arrivals, update, os.path.join(root, "checkpoint"))
