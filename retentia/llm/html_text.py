@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ from pyspark.sql import types as T
 
 from .tables import read_corpus, written
 
+# Quotes only count right after "=". A "<" outside of them ends an unfinished tag, which is text then.
+_ATTRIBUTES = r"((?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s<>]*+))*+)>"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?][^>]*+>", re.I | re.S)
+    rf"|<(?P<skipped>script|style|noscript|template|svg|iframe|textarea|title)\b{_ATTRIBUTES}.*?(?:</(?P=skipped)\s*>|\Z)"
+    rf"|<(?P<closing>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>{_ATTRIBUTES})"
+    r"|<[!?][^<>]*+>", re.I | re.S)
 _CLASSES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -38,6 +40,10 @@ DROPPED_NAMES = frozenset(
     "popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
 ARTICLE_NAMES = frozenset("article content entry main post story text".split())
+# A name with one of these words, such as "has-sidebar", tells what goes with an element, not what it is.
+STATES = frozenset("closed disabled enabled has no off on open with without".split())
+#: Containers nested deeper than this count as part of the one around them.
+DEEPEST = 60
 
 
 class Page:
@@ -50,13 +56,14 @@ class Page:
         self.texts: list[tuple[str, int]] = []  # text and its innermost container; -1 between blocks
         self.parents, self.paths, self.likely = [-1], [""], [False]
         self.links: dict[int, int] = defaultdict(int)
+        self.depths, self.open = [0], Counter()
         stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, dropped
         end = 0
         for tag in _MARKUP.finditer(source):
             self._text(source[end:tag.start()], stack)
             end = tag.end()
-            if tag[3]:
-                self._tag(tag[3].lower(), bool(tag[2]), tag[4], stack)
+            if tag["name"]:
+                self._tag(tag["name"].lower(), bool(tag["closing"]), tag["attributes"][:-1], stack)
         self._text(source[end:], stack)
 
     def _text(self, text: str, stack: list) -> None:
@@ -77,20 +84,25 @@ class Page:
                 self._close("p", stack, within=CONTAINERS)
             _, container, dropped = stack[-1]
             names = " ".join(filter(None, (m[1] or m[2] or m[3] for m in _CLASSES.finditer(attributes)))).lower()
-            parts = set(_PARTS.findall(names))
-            dropped = dropped or name in DROPPED or name not in ("html", "body") and bool(
-                parts & DROPPED_NAMES and not parts & ARTICLE_NAMES)
-            if name in CONTAINERS and not dropped:
+            words = [set(_PARTS.findall(n)) for n in names.split()]
+            parts = set().union(*words)
+            dropped = dropped or name in DROPPED or name not in ("html", "body") and any(
+                w & DROPPED_NAMES and not w & STATES for w in words)
+            if name in CONTAINERS and not dropped and self.depths[container] < DEEPEST:
+                self.depths.append(self.depths[container] + 1)
                 self.parents.append(container)
                 self.paths.append(f"{self.paths[container]}>{'.'.join([name, *sorted(parts)])}")
                 self.likely.append(name in ("article", "main") or bool(parts & ARTICLE_NAMES))
                 container = len(self.paths) - 1
             stack.append((name, container, dropped))
+            self.open[name] += 1
 
-    @staticmethod
-    def _close(name: str, stack: list, within: frozenset = frozenset()) -> None:
+    def _close(self, name: str, stack: list, within: frozenset = frozenset()) -> None:
+        if not self.open[name]:
+            return
         for k in range(len(stack) - 1, 0, -1):
             if stack[k][0] == name:
+                self.open.subtract(tag for tag, _, _ in stack[k:])
                 del stack[k:]
                 return
             if stack[k][0] in within:

@@ -1,10 +1,12 @@
 """Personal data in texts: fixed formats first, then what their contexts reveal.
 
 Emails, IP addresses, payment cards and phone numbers are found by format.
-They seed a bootstrap: the two words before a find are a lexical pattern, and
-patterns and identifiers score each other over a few rounds. A pattern that
-many different known identifiers support, and hardly anything else, marks
-unseen identifiers of its kind.
+Together with long random keys they seed a bootstrap: the two words before a
+find are a lexical pattern, and patterns and identifiers score each other over
+a few rounds. A pattern that many different trusted identifiers support, and
+hardly anything else, marks unseen identifiers of its kind, which then support
+further patterns. Keys count as secrets only behind such a pattern: elsewhere
+they may be mere checksums.
 
 All steps are Spark expressions and joins. Every regular expression runs in
 linear time: repetition is possessive, and a match may only begin where a run
@@ -28,6 +30,10 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = tuple(FORMATS)
+SECRET = "secret"
+#: A long run of letters and digits, which seeds patterns for secrets.
+KEY = "^(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9_+/=-]{24,}+$"
+DATE = "^[^0-9]*+(?:[0-9]{4}([-/.])[0-9]{1,2}\\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\\2[0-9]{2,4})[^0-9]*+$"
 #: A token with a digit or an at sign may be an identifier, together with the groups of digits before it.
 TOKEN = (r"(?<![^ \t\n\x0B\f\r])(?:[().-]*+[0-9][0-9().-]*+[ \t]++(?:[().-]++[ \t]++)?+"
          r"(?=[().-]*+[0-9]{2}[0-9().-]*+(?![\p{L}@])))*+"
@@ -134,37 +140,55 @@ def find_formats(docs: DataFrame) -> DataFrame:
 def _ordered(spans: Column) -> Column:
     """Sort by start, then by kind as listed."""
     keyed = F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(F.lit(list(KINDS)), s["kind"]).alias("nth"), s.alias("span")))
+        s["start"].alias("start"), F.array_position(F.lit([*KINDS, SECRET]), s["kind"]).alias("nth"), s.alias("span")))
     return F.transform(F.array_sort(keyed), lambda k: k["span"])
 
 
 def _pattern(before: Column) -> Column:
-    """The last two words before a span, in lower case; null without two."""
-    words = _words(F.lower(before))
+    """The last two words before a span, in lower case and without punctuation
+    at their ends; null without two."""
+    words = F.transform(_words(F.lower(before)), lambda w: F.coalesce(F.nullif(F.rtrim(w, F.lit(":;,.!?")), F.lit("")), w))
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
+def _plausible(kind: Column, value: Column) -> Column:
+    """Whether an identifier that no format knows can be of a kind at all."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]++", ""))
+    number = ~value.rlike(r"\p{L}") & ~value.rlike(DATE)
+    return (F.when(kind == "email", F.contains(value, F.lit("@")))
+            .when(kind == "ip", value.rlike("^[^0-9A-Fa-f]*+(?:[0-9A-Fa-f]++[.:]++){3,}+[0-9A-Fa-f]*+[^0-9A-Fa-f]*+$"))
+            .when(kind == "card", number & (digits >= 12)).when(kind == "phone", number & digits.between(LEAST_DIGITS, 15))
+            .otherwise(value.rlike("[A-Za-z]") & (F.length(value) >= 8)))
+
+
 def discover_identifiers(found: DataFrame) -> DataFrame:
     """Spans (``doc_id``, ``kind``, ``start``, ``end``) that no format finds
     but whose context does, from the output of ``find_formats``."""
-    seen = found.select("doc_id", F.explode(F.concat("base", "others")).alias("s")).select(
-        "doc_id", "s.kind", "s.start", "s.end", "s.value", _pattern(F.col("s.before")).alias("pattern")
-    ).where("pattern is not null")
-    seen = written(seen, "identifiers")
+    quotes = F.lit("\"'`")
+    opened = F.length("s.value") - F.length(F.ltrim("s.value", quotes))
+    bare = F.rtrim(F.ltrim("s.value", quotes), F.lit("\"'`,;"))
+    seen = written(found.select("doc_id", F.explode(F.concat("base", "others")).alias("s")).select(
+        "doc_id", "s.kind", (F.col("s.start") + opened).alias("start"),
+        (F.col("s.start") + opened + F.length(bare)).alias("end"), bare.alias("value"),
+        _pattern(F.col("s.before")).alias("pattern")).where("pattern is not null"), "identifiers")
     # The graph has one edge for each pattern and identifier, however often they meet.
-    edges = seen.groupBy("pattern", "value").agg(F.max(F.when(F.col("kind") != "other", F.col("kind"))).alias("kind"))
-    supported = edges.where("kind is not null").groupBy("pattern").agg(
-        F.count("*").alias("support"), F.mode("kind", True).alias("kind")).where(F.col("support") >= LEAST_SUPPORT)
-    edges = written(edges.select("pattern", "value", F.col("kind").isNotNull().alias("known")).join(
-        supported, "pattern"), "pattern-graph")
-    scores = edges.groupBy("value").agg(F.max(F.col("known").cast("double")).alias("score"))
+    edges = seen.groupBy("pattern", "value").agg(F.coalesce(
+        F.max(F.when(F.col("kind") != "other", F.col("kind"))),
+        F.when(F.col("value").rlike(KEY), SECRET)).alias("seed"))
+    crowds = edges.groupBy("pattern").count().where(F.col("count") >= LEAST_SUPPORT).select("pattern")
+    edges = written(edges.join(crowds, "pattern"), "pattern-graph")
+    seeds = edges.where("seed is not null").groupBy("value").agg(F.max("seed").alias("kind"), F.lit(1.0).alias("score"))
+    scores = seeds
     for _ in range(ROUNDS):
-        patterns = edges.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("confidence"))
-        scores = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(
-            F.max(F.col("known").cast("double")), F.avg("confidence")).alias("score"))
-    trusted = edges.join(patterns, "pattern").where(F.col("confidence") >= LEAST_CONFIDENCE).select(
-        "pattern", F.col("kind").alias("trusted")).distinct()
-    return seen.where("kind = 'other'").join(trusted, "pattern").select(
+        patterns = written(edges.join(scores, "value", "left").groupBy("pattern").agg(
+            F.avg(F.coalesce("score", F.lit(0.0))).alias("confidence"), F.count("score").alias("support"),
+            F.mode("kind", True).alias("trusted")).where(
+            (F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("support") >= LEAST_SUPPORT)), "trusted-patterns")
+        marked = edges.where("seed is null").join(patterns, "pattern").where(_plausible(F.col("trusted"), F.col("value")))
+        scores = seeds.unionByName(marked.groupBy("value").agg(F.max(F.struct("confidence", "trusted")).alias("best")).select(
+            "value", F.col("best.trusted").alias("kind"), F.col("best.confidence").alias("score")))
+    return seen.where("kind = 'other'").join(patterns, "pattern").where(
+        _plausible(F.col("trusted"), F.col("value"))).select(
         "doc_id", F.col("trusted").alias("kind"), "start", "end").distinct()
 
 
@@ -203,4 +227,4 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [F.size(F.array_remove(F.transform("base", lambda s: s["kind"] != kind), F.lit(True)))
               .cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
-                        listed("spans").alias("spans"))
+                        listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from retentia.llm import chat, packing, repeated_spans
 from retentia.llm.components import connected_components
 from retentia.llm.decontamination import decontaminate, find_benchmark_text
-from retentia.llm.html_text import extract_main_text
+from retentia.llm.html_text import Page, extract_main_text
 from retentia.llm.near_duplicates import fingerprint, keep_one_of_each_group, near_duplicate_groups
 from retentia.llm.personal_data import find_personal_data, mask_personal_data
 from retentia.llm.quality_model import drop_poor_documents, learn_weights, quality_score
@@ -136,6 +138,45 @@ def test_context_reveals_grouped_numbers_and_short_addresses(spark):
     assert got[40] == "write to mail me at <EMAIL> today" and got[41] == "seen <IP> 0202 555 0199 today"
 
 
+def test_trusted_finds_reveal_secrets_and_further_contexts(spark):
+    """Made-up numbers and keys: known numbers make "call me on" a pattern, its
+    unknown numbers make "old line" one, and that reveals a number seen nowhere else."""
+    numbers = [f"0202-55501{k}" for k in range(10, 16)]
+    texts = [f"please call me on: +1 202 555 01{k}0 today" for k in range(10, 40)]
+    texts += [f"please call me on {n} today" for n in numbers] + [f"my old line {n} is dead" for n in numbers]
+    texts += [f'set token = "{sha256(str(k).encode()).hexdigest()[:40]}", then go' for k in range(8)]
+    texts += [f"you may reach me at 10.0.0.{k} now" for k in range(9)]
+    at = len(texts)
+    texts += ["my old line 0202-5559999 is dead", 'or token = "0a1b2c3d4e5f"', "you may reach me at 2024-01-31 now",
+              f"the file has checksum {sha256(b'x').hexdigest()}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in mask_personal_data(table).collect()}
+    assert [got[at + k] for k in range(4)] == [
+        "my old line <PHONE> is dead", 'or token = "<SECRET>"', texts[at + 2], texts[at + 3]]
+    assert got[at - 10] == 'set token = "<SECRET>", then go'
+
+
+def test_formats_equal_their_expressions(spark):
+    """Base spans against the plain expressions, on made-up strings."""
+    pick = random.Random(4)
+    parts = ["a", "é", "@", ".", "-", "+", " ", "(", ")", "1", "22", "255", "4111 1111 1111 1111", "x.y@z-1.de",
+             "+49 (30) 1234-5678", "10.0.0.1", "300.1.1.1", "4111111111111111", "\n", "%"]
+    texts = {k: "".join(pick.choices(parts, k=pick.randrange(1, 25))) for k in range(400)}
+
+    def luhn(d):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in find_personal_data(table).collect():
+        want = sorted((m.start(), k, kind, m.end()) for k, (kind, (expression, valid)) in enumerate(plain.items())
+                      for m in re.finditer(expression, texts[r.doc_id]) if valid(m[0]))
+        assert [(s.kind, s.start, s.end) for s in r.base] == [(kind, start, end) for start, _, kind, end in want]
+
+
 def test_two_words_are_context_enough(spark):
     rows = [(k, f"Phone number: +1 202 555 01{k}0") for k in range(10, 18)]
     long = "w" * 70
@@ -244,6 +285,33 @@ def test_title_and_lead_beside_a_nested_body_stay(spark):
     assert {r.page_id: r.text for r in got} == {k: f"Title {k} Lead" + " long text" * 30 for k in range(3)}
 
 
+def test_page_furniture_goes_and_article_text_stays():
+    """Made-up pages with furniture whose names also hold an article word, and odd tags."""
+    body = "<main class='content has-sidebar'><h1>Title</h1><p title=don't>It's <i data-x='a>b'>all</i> here</p>{}</main>"
+    for name in ("post-comments", "main-menu", "article-footer", "ad-content", "entry share"):
+        assert Page(body.format(f"<div class='{name}'>furniture " * 20 + "</div>" * 20)).text(None) == "Title It's all here"
+    assert Page("<p>a <b unfinished <i>c</i> 1 < 2 <!DOCTYPE x></p>").text(None) == "a <b unfinished c 1 < 2"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "<div>", "<b></i>", "<p x=\"", "<!x ", "</p>x", "<td a='", "<!--", "&"])
+def test_time_grows_with_the_length_of_a_page(part):
+    def seconds(n):
+        start = time.process_time()
+        Page(part * n).text(None)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.05)
+
+
+def test_main_text_of_odd_tables(spark, nothing):
+    page = "<article class='x'><p>" + "long text " * 50_000 + "</p></article>"
+    rows = [(1, "https://h.example/1", page, "a", "b"), (1, "https://h.example/1", page, "a", "b"), (None, None, "<p>x", "", "")]
+    schema = "page_id long, url string, html string, host string, path string"
+    got = extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(len(r.text) for r in got) == [1, 499_999, 499_999]
+    assert extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_quality_model_on_held_out_documents(spark, nothing):
     rows = [(k, prose(k, 60) if k % 3 else prose(k, 60).replace(" ", "### "), int(k % 3 > 0)) for k in range(300)]
     table = spark.createDataFrame([*rows, (300, None, None), (301, "", None)], "doc_id long, text string, quality int")
