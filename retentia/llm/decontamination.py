@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import read_corpus
+from .tables import read_corpus, written
 
 WINDOW = 10
-#: Items are collected in parts of about this many bytes; each part gets its own automaton and pass.
+#: Items are collected in parts of about this many bytes. Each part gets its own automaton and pass over
+#: the documents, one after the other, so that a task never holds more than one automaton.
 PART_BYTES = 4_000_000
 #: A document of which this share is benchmark text is dropped, not cut.
 MAX_COVERAGE = 0.8
@@ -178,6 +179,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, result: str, wind
         items = known.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()
         found.append(f"{result}_{part}")
         docs = docs.withColumn(found[-1], _matches([(r.id, bytes(r.text)) for r in items], window))
+        if parts > 1:
+            docs = written(docs, "benchmark-matches")
     spans = F.array_sort(F.concat(*[F.col(c)["spans"] for c in found]))
     merged = spans if parts == 1 else _merged(spans)
     named = F.array_sort(F.array_distinct(F.filter(

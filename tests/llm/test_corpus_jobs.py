@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retentia.llm import chat, packing, repeated_spans
+from retentia.llm import chat, decontamination, packing, repeated_spans
 from retentia.llm.components import connected_components
 from retentia.llm.decontamination import decontaminate, find_benchmark_text
 from retentia.llm.html_text import Page, extract_main_text
@@ -87,7 +87,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert got == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
-def test_benchmark_text_equals_a_search_for_every_window(spark, docs, texts, nothing):
+@pytest.mark.parametrize("part_bytes", [4_000_000, 70], ids=["one_part", "several_parts"])
+def test_benchmark_text_equals_a_search_for_every_window(spark, docs, texts, nothing, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
     items = {1: prose(99, 40), 2: "one", 3: "winter, GARDEN music", 4: "", 5: None}
     table = spark.createDataFrame([*items.items(), (1, items[1]), (None, "light stone")], "item_id long, text string")
     split = lambda t: re.findall("[^\x00-/:-`{-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
