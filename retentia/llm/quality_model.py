@@ -41,21 +41,16 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     return (grams ^ grams >> np.uint32(15)) & np.uint32(BUCKETS - 1)
 
 
+@F.arrow_udf(T.BinaryType())
 def _features(texts: pa.Array) -> pa.Array:
-    """Buckets of each text with their weighted counts; the last bucket is the bias."""
-    buckets, values, ends = [], [], [0]
+    """The buckets of each text as 32-bit integers, then as many weighted counts
+    as 32-bit floats; the last bucket is the bias."""
+    found = []
     for text in texts.cast(pa.binary()):
         own, counts = np.unique(ngram_buckets(text.as_py() or b""), return_counts=True)
-        buckets.append(np.append(own, BUCKETS).astype(np.int32))
-        values.append(np.append(counts * (SCALE / max(1, counts.sum())), 1.0).astype(np.float32))
-        ends.append(ends[-1] + len(own) + 1)
-    ends = pa.array(ends, pa.int32())
-    return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, kind), *parts])))
-         for kind, parts in ((np.int32, buckets), (np.float32, values))], names=["buckets", "values"])
-
-
-FEATURES = T.StructType().add("buckets", T.ArrayType(T.IntegerType())).add("values", T.ArrayType(T.FloatType()))
+        values = np.append(counts * (SCALE / max(1, counts.sum())), 1.0)
+        found.append(np.append(own, BUCKETS).astype("<i4").tobytes() + values.astype("<f4").tobytes())
+    return pa.array(found, pa.binary())
 
 
 class Learner:
@@ -84,8 +79,9 @@ def _epoch(examples: DataFrame, state: bytes | None) -> bytes | None:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(state)
         for batch in batches:
-            for buckets, values, label in zip(*batch.columns):
-                learner.learn(buckets.values.to_numpy(), values.values.to_numpy(), label.as_py())
+            for features, label in zip(*batch.columns):
+                half = len(data := features.as_buffer()) // 2
+                learner.learn(np.frombuffer(data[:half], "<i4"), np.frombuffer(data[half:], "<f4"), label.as_py())
         yield pa.RecordBatch.from_pydict({"state": [learner.state()]})
 
     learned = examples.coalesce(1).mapInArrow(learn, T.StructType().add("state", T.BinaryType())).first()
@@ -108,9 +104,9 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
               .groupBy("doc_id").agg(F.max("quality").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "label", F.arrow_udf(_features, FEATURES)("text").alias("found"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.hash("found")]
-    examples = written(rows.repartition(1).sortWithinPartitions(*order).select("found.*", "label"), "examples")
+        "doc_id", "label", _features("text").alias("features"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("features")]
+    examples = written(rows.repartition(1).sortWithinPartitions(*order).select("features", "label"), "examples")
     state = None
     for _ in range(EPOCHS):
         state = _epoch(examples, state)
