@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from .numeric import r4
 
 
+def fixed_churn_terms() -> dict[str, Column]:
+    """What each input adds to the log-odds, by column name."""
+    return {
+        "satisfaction_score": F.lit(-0.4) * F.col("satisfaction_score"),
+        "unresolved_tickets": F.lit(0.45) * F.col("unresolved_tickets"),
+        "late_payments": F.lit(0.4) * F.col("late_payments"),
+        "feature_usage_score": F.lit(-0.015) * F.col("feature_usage_score"),
+        "contract_type": F.when(F.col("contract_type") == "Monthly", F.lit(0.6)).otherwise(F.lit(0.0)),
+        "renewal_due_in_days": F.when(F.col("renewal_due_in_days") <= 45, F.lit(0.5)).otherwise(F.lit(0.0)),
+    }
+
+
 def fixed_churn_logit() -> Column:
-    monthly = F.when(F.col("contract_type") == "Monthly", F.lit(0.6)).otherwise(F.lit(0.0))
-    renewal = F.when(F.col("renewal_due_in_days") <= 45, F.lit(0.5)).otherwise(F.lit(0.0))
-    return (F.lit(1.5)
-            - F.lit(0.4) * F.col("satisfaction_score")
-            + F.lit(0.45) * F.col("unresolved_tickets")
-            + F.lit(0.4) * F.col("late_payments")
-            - F.lit(0.015) * F.col("feature_usage_score")
-            + monthly
-            + renewal)
+    return sum(fixed_churn_terms().values(), F.lit(1.5))
 
 
 def fixed_churn_probability() -> Column:

@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -134,12 +135,17 @@ def tree_classifier(params: TreeParams) -> GBTClassifier:
         lossType="logistic", seed=params.seed, cacheNodeIds=True, checkpointInterval=10)
 
 
-def fit_trees(train: DataFrame, params: TreeParams = TreeParams()) -> PipelineModel:
-    """Preprocessing and boosted trees alone, fitted as ``fit_models`` does."""
+def fit_tree_candidates(train: DataFrame, candidates: Sequence[TreeParams]) -> list[PipelineModel]:
+    """Boosted trees for each candidate's settings, on preprocessing learned once from ``train``."""
     train = materialize(_model_input(train))
-    weighted = mdl.with_weights(train, mdl.class_counts(train), "boosted_trees")
+    weighted = mdl.with_weights(train, mdl.class_counts(train), "boosted_trees").withColumn("churn", F.col("churn") * 1.0)
     stages = mdl.fit_preprocessing(train).stages()
-    return Pipeline(stages=[*stages, tree_classifier(params)]).fit(weighted.withColumn("churn", F.col("churn") * 1.0))
+    return [Pipeline(stages=[*stages, tree_classifier(params)]).fit(weighted) for params in candidates]
+
+
+def fit_trees(train: DataFrame, params: TreeParams = TreeParams()) -> PipelineModel:
+    """Preprocessing and boosted trees alone, fitted as ``fit_models`` does."""
+    return fit_tree_candidates(train, [params])[0]
 
 
 def fit_models(train: DataFrame, params: TreeParams = TreeParams()) -> FittedModels:
