@@ -48,12 +48,12 @@ STRINGS = 500_000
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and 32-bit hashes of the anchors of a text, in order, and how many strings each has.
+    """Positions and 64-bit hashes of the anchors of a text, in order, and how many strings each has.
 
-    Ties go to the first gram."""
+    The upper half of the hashes chooses the anchors; ties go to the first gram."""
     n = len(text) - GRAM + 1
     if len(text) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint32), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     low, high = (np.ndarray((n,), "<u8", text, offset, (1,)) for offset in (0, 8))
     mixed = low * np.uint64(0x9E3779B97F4A7C15) ^ high * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x165667B19E3779F9)
@@ -64,9 +64,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         covered += step
     begins = _changes(least)
-    chosen = least[begins]
-    return ((chosen & np.uint64(0xFFFFFFFF)).astype(np.int64), (chosen >> np.uint64(32)).astype(np.uint32),
-            np.diff(begins, append=len(least)))
+    at = (least[begins] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return at, mixed[at], np.diff(begins, append=len(least))
+
+
+def _upper(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -129,9 +132,10 @@ def _dealt(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray | Non
     equal ones lie side by side and compress well; the column ``steps`` holds
     differences, which are small numbers."""
     buckets = (hashes % buckets).astype(np.int32) + np.int32(offset)
+    nothing = {"text": b"", "hash": np.empty(0, np.int64)}
     order = np.argsort(buckets, kind="stable") if columns.get("text") is None else np.lexsort((hashes, buckets))
     for part in np.split(order, _changes(buckets[order])[1:]) if len(order) else []:
-        row = {name: [(b"" if name == "text" else np.empty(0, np.int32)) if v is None else
+        row = {name: [nothing.get(name, np.empty(0, np.int32)) if v is None else
                       pa.compress(v[part].tobytes(), "zstd", asbytes=True) if v.ndim > 1 else v[part]]
                for name, v in columns.items()}
         if steps:
@@ -153,7 +157,8 @@ _LONGS, _INTS = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
 
 def _shared_anchors(docs: DataFrame, buckets: int, crowded: int) -> DataFrame:
     """``doc_id`` and ``anchors``, the positions of anchors that other documents
-    have. The row without a doc_id lists the hashes of crowded anchors instead.
+    have. The row without a doc_id lists the upper halves of the hashes of crowded
+    anchors instead; others that share one are compared as if they were crowded.
 
     An anchor that is frequent in a batch only sends its count to its bucket."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,17 +173,17 @@ def _shared_anchors(docs: DataFrame, buckets: int, crowded: int) -> DataFrame:
                 sizes = np.diff(edges, append=len(ordered))
                 frequent, counts = ordered[edges][sizes >= FREQUENT], sizes[sizes >= FREQUENT]
                 known = _among(hashes, frequent)
-                yield from _dealt(frequent, buckets, {"hash": frequent.view(np.int32), "doc": counts, "at": None})
+                yield from _dealt(frequent, buckets, {"hash": frequent.view(np.int64), "doc": counts, "at": None})
                 yield from _dealt(_evenly(known.sum(), buckets), buckets, {
                     "hash": None, "doc": ids[known], "at": at[known]}, steps="at")
                 yield from _dealt(hashes[~known], buckets, {
-                    "hash": hashes[~known].view(np.int32), "doc": ids[~known], "at": at[~known]}, steps="at")
+                    "hash": hashes[~known].view(np.int64), "doc": ids[~known], "at": at[~known]}, steps="at")
 
     def shared(table: pa.Table) -> pa.Table:
         counted, settled = (pc.equal(pc.list_value_length(table[c]), 0) for c in ("at", "hash"))
         frequent, counts = (_joined(table.filter(counted), c) for c in ("hash", "doc"))
         frequent, same = np.unique(frequent, return_inverse=True)
-        busy = frequent[np.bincount(same, counts, len(frequent)) > crowded]
+        busy = _upper(frequent[np.bincount(same, counts, len(frequent)) > crowded].astype(np.int64)).view(np.int32)
         done, table = table.filter(settled), table.filter(pc.invert(pc.or_(counted, settled)))
         hashes, ids, at = _joined(table, "hash"), _joined(table, "doc"), _positions(table)
         order = np.lexsort((at, ids, hashes))
@@ -191,7 +196,7 @@ def _shared_anchors(docs: DataFrame, buckets: int, crowded: int) -> DataFrame:
             "at": np.concatenate([at[many], _positions(done), busy]).astype(np.int32)})
 
     parts = docs.mapInArrow(cut, T.StructType().add("bucket", T.IntegerType()).add(
-        "hash", _INTS).add("doc", _LONGS).add("at", _INTS))
+        "hash", _LONGS).add("doc", _LONGS).add("at", _INTS))
     found = parts.groupBy("bucket").applyInArrow(shared, T.StructType().add("doc_id", T.LongType()).add(
         "at", T.IntegerType()))
     return written(found.groupBy("doc_id").agg(F.collect_list("at").alias("anchors")), "shared-anchors")
@@ -238,7 +243,7 @@ def _dealt_texts(docs: DataFrame, crowded: np.ndarray, buckets: int) -> DataFram
                 every, values, counts = anchors(text)
                 at = np.intersect1d(at, every)
                 nth = np.searchsorted(every, at)
-                busy = _among(values[nth], crowded)
+                busy = _among(_upper(values[nth]), crowded)
                 if busy.any():
                     single = np.zeros(len(every), bool)
                     single[nth[busy]] = True
