@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators.dedup import SNAPSHOT_KEYS, SNAPSHOT_ORDER, latest_per_key
 from ..operators.enrich import score_and_enrich
 from ..plans.portfolio import kpis
@@ -22,6 +23,10 @@ from ..sources.tables import normalize_doubles
 from .merge_log import MergeLog
 from .sources import run_to_completion, stream_table
 
+KPIS = ("snapshot_date date, total_customers long, predicted_churn_rate double, high_risk_customers long, "
+        "total_monthly_recurring_revenue double, total_estimated_clv double, revenue_at_risk double, "
+        "expected_revenue_saved double, average_satisfaction_score double, average_nps_score double")
+KPI_COLUMNS = [field.split()[0] for field in KPIS.split(", ")]
 NEWEST_ORDER = ["snapshot_date", "ingested_at", "snapshot_id"]
 
 
@@ -71,12 +76,9 @@ def run_portfolio_kpis(spark: SparkSession, base_dir: str, root: str,
 
     stream = stream_table(spark, base_dir, "account_snapshots", max_files_per_trigger)
     run_to_completion(stream, update, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(output)
-
-
-KPI_COLUMNS = ["snapshot_date", "total_customers", "predicted_churn_rate", "high_risk_customers",
-               "total_monthly_recurring_revenue", "total_estimated_clv", "revenue_at_risk",
-               "expected_revenue_saved", "average_satisfaction_score", "average_nps_score"]
+    if not storage.exists(spark, output):  # no snapshot has arrived yet
+        return spark.createDataFrame([], KPIS)
+    return spark.read.schema(KPIS).parquet(output)
 
 
 def streaming_portfolio_kpis(spark: SparkSession, base_dir: str) -> DataFrame:

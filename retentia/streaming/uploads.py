@@ -12,14 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..plans.uploads import score_uploads
 from ..session import saved, scratch_path
 from ..sources.uploads import strip_cr
 from .merge_log import MergeLog
 from .sources import run_to_completion, stream_table
 
-OUTPUT_COLUMNS = ["upload_id", "line_no", "customer_id", "churn_probability", "segment",
-                  "recommended_action", "priority_level", "expected_revenue_saved"]
+SCORED = ("upload_id string, line_no int, customer_id string, churn_probability double, segment string, "
+          "recommended_action string, priority_level string, expected_revenue_saved double")
+OUTPUT_COLUMNS = [field.split()[0] for field in SCORED.split(", ")]
 
 
 def run_batch_score_stream(spark: SparkSession, base_dir: str, root: str,
@@ -54,7 +56,9 @@ def run_batch_score_stream(spark: SparkSession, base_dir: str, root: str,
         batch.unpersist()
 
     run_to_completion(arrivals, update, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(output).select(*OUTPUT_COLUMNS)
+    if not storage.exists(spark, output):  # no upload has arrived yet
+        return spark.createDataFrame([], SCORED)
+    return spark.read.schema(SCORED).parquet(output).select(*OUTPUT_COLUMNS)
 
 
 def streaming_batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
