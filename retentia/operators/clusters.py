@@ -69,6 +69,23 @@ def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return total
 
 
+def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are nearest to each start's centers (the first on ties), and
+    the sum of their squared distances: (starts x centers) x rows and x 1.
+
+    One matrix product compares all rows with all centers."""
+    flat = centers.reshape(-1, _WIDTH)
+    far = (-2 * flat) @ x.T + (flat ** 2).sum(1)[:, None] + (x ** 2).sum(1)
+    far = far.reshape(*centers.shape[:2], len(x))
+    least, own = far.min(1), np.zeros(far.shape)
+    free = np.ones(least.shape, bool)
+    for k in range(centers.shape[1]):
+        chosen = (far[:, k] == least) & free
+        free &= ~chosen
+        own[:, k] = chosen
+    return own.reshape(-1, len(x)), (own * far).sum(2).reshape(-1, 1)
+
+
 class Starts:
     """The state of all starts of some batches: their centers and whether they still run."""
 
@@ -122,11 +139,9 @@ class Starts:
                 sums: dict[int, np.ndarray] = {}
                 for b, hashes, x in groups:
                     if len(active[b]):
-                        near = _distances(x, centers[b][active[b]])
-                        own = (near.argmin(2)[:, :, None] == np.arange(K)).astype(float)
+                        own, cost_of = _nearest(x, centers[b][active[b]])
                         mark = (hashes[:, None] >> (np.arange(_MARKS) * 20) & 0xFFFFF).astype(float)
-                        rows = np.column_stack([x, np.ones(len(x)), mark])
-                        found = own.reshape(len(x), -1).T @ rows, (own * near).sum(0).reshape(-1, 1)
+                        found = own @ np.column_stack([x, np.ones(len(x)), mark]), cost_of
                         if b not in sums:
                             sums[b] = np.zeros((len(active[b]) * K, _FIGURES))
                         sums[b] += np.concatenate(found, axis=1)

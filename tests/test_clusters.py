@@ -80,3 +80,15 @@ def test_tiny_batch_gives_each_row_its_own_cluster(spark):
     got = cl.assign_clusters(df, "batch", "key").orderBy("key").toPandas()
     assert list(got["cluster_id"]) == [0, 1, 2]
     assert cl.assign_clusters(df.where("false"), "batch", "key").count() == 0
+
+
+def test_nearest_centers_equal_plain_distances_and_ties_go_to_the_first():
+    random = np.random.default_rng(3)
+    x, centers = random.normal(size=(500, 8)), random.normal(size=(10, 7, 8))
+    centers[:, 4] = centers[:, 2]
+    far = ((x[None, None] - centers[:, :, None]) ** 2).sum(3)
+    own, cost = cl._nearest(x, centers)
+    own = own.reshape(10, 7, 500)
+    assert (own.argmax(1) == far.argmin(1)).all() and (own.sum(1) == 1).all()
+    assert not own[:, 4].any()
+    assert np.allclose(cost.reshape(10, 7).sum(1), far.min(1).sum(1))
