@@ -14,7 +14,7 @@ import pytest
 from retentia.operators import model as mdl
 from retentia.plans import snapshots as snap
 from retentia.plans import training
-from retentia.schema import CATEGORICAL_MODEL_INPUTS, NUMERIC_MODEL_INPUTS
+from retentia.schema import CATEGORICAL_MODEL_INPUTS, DERIVED_COLUMNS, NUMERIC_MODEL_INPUTS
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +132,12 @@ def test_roundtrip_and_missing_model(spark, sf_dir):
     assert rows["churn_probability_saved"].between(0, 1).all()
     with pytest.raises(FileNotFoundError):
         training.load_models(tempfile.mkdtemp(prefix="no-model-"))
+
+
+def test_training_rows_carry_the_features_and_no_scores(spark, small_dir):
+    features = training.features_table(spark, small_dir)
+    scored = snap.scored(spark, small_dir)
+    assert {"churn_probability", "segment", "estimated_clv"}.isdisjoint(features.columns)
+    same = ["snapshot_id", *DERIVED_COLUMNS]
+    assert features.select(same).exceptAll(scored.select(same)).isEmpty()
+    assert features.count() == scored.count()
