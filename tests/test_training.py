@@ -141,3 +141,10 @@ def test_training_rows_carry_the_features_and_no_scores(spark, small_dir):
     same = ["snapshot_id", *DERIVED_COLUMNS]
     assert features.select(same).exceptAll(scored.select(same)).isEmpty()
     assert features.count() == scored.count()
+
+
+def test_the_split_is_the_same_however_the_cut_point_is_found(spark):
+    labeled = spark.range(3000).selectExpr("id AS snapshot_id", "int(id % 5 = 0) AS churn")
+    ranked, narrowed = (mdl.stratified_split(labeled, exact_below=n) for n in (10_000, 20))
+    assert ranked.exceptAll(narrowed).isEmpty()
+    assert narrowed.where("split = 'test'").count() == 660
