@@ -149,14 +149,15 @@ def _matches(items: list[tuple[str, bytes]], window: int) -> Column:
         automaton = ItemAutomaton([(i, normal_words(t)) for i, t in shared.value], window)
         for texts in batches:
             rows = []
-            for text in texts.cast(pa.binary()).to_pylist():
-                words = normal_words(text or b"")
+            for text in texts.cast(pa.binary()):
+                words = normal_words(text.as_py() or b"")
                 spans, hit = automaton.match(words)
                 rows.append({"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in spans],
                              "items": sorted(hit)})
             yield pa.array(rows, _arrow_matches)
 
-    return F.arrow_udf(matches, MATCHES)("text")
+    # Else a filter on the matches would search every text once more, in Python workers of its own.
+    return F.arrow_udf(matches, MATCHES).asNondeterministic()("text")
 
 
 _span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -207,7 +208,8 @@ def _merged(spans: Column) -> Column:
 def _without_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Cut word ranges from texts; a row whose text is null stays null."""
     out = []
-    for text, cuts in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+    for text, cuts in zip(texts.cast(pa.binary()), spans):
+        text, cuts = text.as_py(), cuts.as_py()
         if text is not None:
             at = [m.span() for m in _WORD.finditer(text.translate(_NORMAL))]
             keep, end = [], 0

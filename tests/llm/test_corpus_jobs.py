@@ -112,6 +112,11 @@ def test_benchmark_text_equals_a_search_for_every_window(spark, docs, texts, not
     assert decontaminate(nothing, passage).count() == 0
 
 
+def test_benchmark_text_is_searched_once_per_document(spark, docs):
+    clean = decontaminate(docs, spark.createDataFrame([(1, prose(99, 40))], "item_id long, text string"))
+    assert clean._jdf.queryExecution().executedPlan().toString().count("EvalPython [matches(") == 1
+
+
 def test_personal_data_by_format_and_by_context(spark, docs, nothing):
     text = "é a.b@c.de, +1 (202) 555-0100; 10.0.0.256 10.0.0.1 4111 1111 1111 1111"
     rows = [(1, text), (2, None), (3, "1 " * 20_000)]
