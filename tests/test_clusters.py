@@ -71,6 +71,16 @@ def test_one_large_batch_of_many_partitions(spark):
     _check(cl.assign_clusters(rows, "batch", "key").toPandas(), "batch")
 
 
+def test_rounds_do_not_group_the_rows_again(spark, monkeypatch):
+    """Only drawing the first centers reads the table; the rounds after it share rows that are grouped once."""
+    values = [f"pmod(xxhash64(id, {j}), 100) * 1.0D AS {c}" for j, c in enumerate(cl.CLUSTER_INPUTS)]
+    reads, plain = [], cl.Starts._each_task
+    monkeypatch.setattr(cl.Starts, "_each_task", lambda *given: reads.append(1) or plain(*given))
+    rows = spark.range(0, 300, 1, 3).selectExpr("id AS key", "'b1' AS batch", *values)
+    assert cl.assign_clusters(rows, "batch", "key").select("cluster_id").distinct().count() == cl.K
+    assert len(reads) == cl.K
+
+
 def test_tiny_batch_gives_each_row_its_own_cluster(spark):
     # Made-up rows for the test: three customers in one batch, two of them alike.
     rows = [(i, "b1", 10.0 * i, float(i), 2.0, 50.0, 7.0, 0.1 * i, 100.0 * i, 20.0) for i in range(2)]
